@@ -250,21 +250,21 @@ def _file_ingest(p: SyncPlan, connector: str) -> DataFrame:
 def meter_export_ingest(spark, landing, run_at=config.DEFAULT_RUN_AT,
                         default_export=config.DEFAULT_EXPORT_FILE) -> DataFrame:
     """Daily index and volume buckets of every meter-export point."""
-    return _file_ingest(_plan(spark, landing, run_at=run_at, default_export=default_export),
-                        config.METER_EXPORT)
+    return _file_ingest(_plan(spark, landing, run_at=run_at, default_export=default_export,
+                              connectors=(config.METER_EXPORT,)), config.METER_EXPORT)
 
 
 def volume_declaration_ingest(spark, landing, run_at=config.DEFAULT_RUN_AT,
                               default_declaration=config.DEFAULT_DECLARATION_FILE) -> DataFrame:
     """Daily volume buckets of every volume-declaration point."""
-    return _file_ingest(_plan(spark, landing, run_at=run_at, default_declaration=default_declaration),
-                        config.VOLUME_DECLARATION)
+    return _file_ingest(_plan(spark, landing, run_at=run_at, default_declaration=default_declaration,
+                              connectors=(config.VOLUME_DECLARATION,)), config.VOLUME_DECLARATION)
 
 
 # API responses -------------------------------------------------------------
 
-def _all_responses(spark, landing) -> SyncPlan:
-    return _plan(spark, landing, run_at=None, api_until_run=False)
+def _all_responses(spark, landing, connectors=config.API_CONNECTORS) -> SyncPlan:
+    return _plan(spark, landing, run_at=None, api_until_run=False, connectors=connectors)
 
 
 def validate_station_responses(spark, landing) -> DataFrame:
@@ -346,7 +346,7 @@ def drop_invalid_timestamps(spark, landing) -> DataFrame:
 
 def station_consumption_ingest(spark, landing) -> DataFrame:
     """Hourly consumption buckets of every successful station response."""
-    b = _all_responses(spark, landing).buckets.filter(F.col("connector") == config.STATION_CONSUMPTION)
+    b = _all_responses(spark, landing, (config.STATION_CONSUMPTION,)).buckets
     return b.select(
         F.element_at(F.split("run_key", ":"), -1).cast("long").alias("response_id"),
         F.col("source_point_id").alias("station_id"), "metric_type", "bucket", "value", "n_readings",
@@ -355,7 +355,7 @@ def station_consumption_ingest(spark, landing) -> DataFrame:
 
 def sensor_stream_ingest(spark, landing) -> DataFrame:
     """Quarter-hour index buckets of every successful sensor response."""
-    b = _all_responses(spark, landing).buckets.filter(F.col("connector") == config.SENSOR_STREAM)
+    b = _all_responses(spark, landing, (config.SENSOR_STREAM,)).buckets
     return b.select(
         F.element_at(F.split("run_key", ":"), -1).cast("long").alias("response_id"),
         F.col("source_point_id").alias("stream_id"), "metric_type", "bucket", "value", "n_readings",
@@ -376,13 +376,15 @@ def order_readings(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
 
 def bucket_sum(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
     """Volume sums per series and bucket."""
-    b = _plan(spark, landing, run_at=run_at).buckets.filter(F.col("metric_type") == config.VOLUME)
+    p = _plan(spark, landing, run_at=run_at, connectors=config.FILE_CONNECTORS + (config.STATION_CONSUMPTION,))
+    b = p.buckets.filter(F.col("metric_type") == config.VOLUME)
     return b.select("run_key", "bucket", "value", "n_readings")
 
 
 def bucket_last(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
     """Latest meter index per series and bucket."""
-    b = _plan(spark, landing, run_at=run_at).buckets.filter(F.col("metric_type") == config.INDEX)
+    p = _plan(spark, landing, run_at=run_at, connectors=(config.METER_EXPORT, config.SENSOR_STREAM))
+    b = p.buckets.filter(F.col("metric_type") == config.INDEX)
     return b.select("run_key", "bucket", "value", "n_readings", "first_ord")
 
 
@@ -468,3 +470,53 @@ def isolate_point_failures(spark, landing, run_at=config.DEFAULT_RUN_AT) -> Data
 def reject_table(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
     """All rejected rows, readings, contexts and responses, and failed runs."""
     return _plan(spark, landing, run_at=run_at).rejects(all_rows=True)
+
+
+# Whole runs ----------------------------------------------------------------
+
+def daily_sync(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None) -> DataFrame:
+    """The scheduled run; writes points, buckets, payloads, rejects and failures."""
+    from meterflow.plans import daily
+    return daily.daily_sync(spark, landing, run_at, out_dir)
+
+
+def restart_after_failure(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None) -> DataFrame:
+    """A run stopped part-way and restarted, with the row count of each written table."""
+    from meterflow.plans import daily
+    return daily.restart_after_failure(spark, landing, run_at, out_dir)
+
+
+def advance_cursors(spark, landing, run_at=config.DEFAULT_RUN_AT, cursor_dir=None) -> DataFrame:
+    """Per routed point, the cursor moved to the latest reading delivered."""
+    from meterflow.plans import daily
+    return daily.advance_cursors(spark, landing, run_at, cursor_dir)
+
+
+def _history(spark, landing, last_day, offset_hours=config.RUN_HOUR):
+    from meterflow.plans.history import HistoryPlan
+    return HistoryPlan(_tables(spark, landing), config.FIRST_RUN_DAY, last_day,
+                       dt.timedelta(hours=offset_hours))
+
+
+def _last_run_day(run_at) -> dt.date:
+    run_at = session.as_utc(run_at)
+    day = run_at.date()
+    return day if run_at.hour * 60 + run_at.minute >= config.RUN_HOUR * 60 else day - dt.timedelta(days=1)
+
+
+def catalog_snapshot_merge(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
+    """Points table merged over every daily catalog from the first run to ``run_at``."""
+    from meterflow.plans import history
+    return history.catalog_snapshot_merge(_history(spark, landing, _last_run_day(run_at)))
+
+
+def payload_store_merge(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
+    """Latest ok envelope of every point over the daily runs up to ``run_at``."""
+    from meterflow.plans import history
+    return history.payload_store_merge(_history(spark, landing, _last_run_day(run_at)))
+
+
+def backfill_payloads(spark, landing, last_day=dt.date(2026, 6, 29)) -> DataFrame:
+    """Envelopes of every daily run, each at 04:00 so that its day's fetches count."""
+    from meterflow.plans import history
+    return history.backfill_payloads(_history(spark, landing, last_day, config.RUN_HOUR + 1))

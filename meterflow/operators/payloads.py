@@ -83,19 +83,19 @@ def payload_bounds(runs: DataFrame, series: DataFrame, bounds: str = "reference"
     )
 
 
-def tag_provenance(runs: DataFrame) -> DataFrame:
-    """Source type and provider metadata of each run, by connector."""
+def provenance_columns(with_row_count: bool = True) -> list:
+    """Source type and provider metadata of a run, by connector."""
     c = F.col("connector")
     is_file = c.isin(*config.FILE_CONNECTORS)
     station = c == config.STATION_CONSUMPTION
     sensor = c == config.SENSOR_STREAM
     null = F.lit(None).cast("string")
-    return runs.select(
-        "run_key",
+    row_count = [F.when(is_file, F.col("row_count")).cast("long").alias("row_count")] if with_row_count else []
+    return [
         F.col("source_point_id").alias("id_point_de_prelevement"),
         F.when(is_file, F.lit("BATCH")).otherwise(F.lit("API")).alias("source_type"),
         c.alias("provider"),
-        F.when(is_file, F.col("row_count")).cast("long").alias("row_count"),
+        *row_count,
         F.when(c == config.VOLUME_DECLARATION, F.lit(config.DECLARATION_SHEET)).otherwise(null).alias("sheet_name"),
         F.when(station, F.lit(config.STATION_RESOLUTIONS["1 hour"])).otherwise(null).alias("resolution"),
         F.when(station, F.col("source_point_id")).alias("station_id"),
@@ -103,7 +103,12 @@ def tag_provenance(runs: DataFrame) -> DataFrame:
         F.when(sensor, F.lit(config.SENSOR_CHANNEL)).otherwise(null).alias("sensor_index"),
         F.when(station, F.lit(config.STATION_ENDPOINT))
         .when(sensor, F.lit(config.SENSOR_ENDPOINT)).otherwise(null).alias("endpoint"),
-    )
+    ]
+
+
+def tag_provenance(runs: DataFrame) -> DataFrame:
+    """Source type and provider metadata of each run."""
+    return runs.select("run_key", *provenance_columns())
 
 
 RUN_COLUMNS = [
@@ -119,7 +124,6 @@ def build_envelopes(runs: DataFrame, series: DataFrame, bounds: str = "reference
     series of its metric with no values.  Neither has bounds.
     """
     summary = series_summary(series)
-    prov = tag_provenance(runs)
     c = F.col("connector")
     no_values = F.filter(
         F.array(F.struct(F.lit(None).cast("timestamp").alias("date"), F.lit(None).cast("double").alias("value"))),
@@ -134,13 +138,16 @@ def build_envelopes(runs: DataFrame, series: DataFrame, bounds: str = "reference
         )
     )
     lo, hi = ("ref_min", "ref_max") if bounds == "reference" else ("ext_min", "ext_max")
-    joined = runs.join(summary, "run_key", "left").join(prov.drop("row_count"), "run_key")
+    prov = provenance_columns(with_row_count=False)
+    joined = runs.join(summary, "run_key", "left").select(
+        *[runs[x] for x in runs.columns], *[summary[x] for x in summary.columns if x != "run_key"], *prov,
+    )
     metrics = F.coalesce(
         F.col("metrics"),
         F.when(c.isin(*config.API_CONNECTORS), empty_api).otherwise(F.filter(empty_api, lambda x: F.lit(False))),
     )
     source_metadata = F.struct(
-        "provider", "row_count", "sheet_name", "resolution", "station_id", "stream_id",
+        "provider", F.when(c.isin(*config.FILE_CONNECTORS), F.col("row_count")).cast("long").alias("row_count"), "sheet_name", "resolution", "station_id", "stream_id",
         "sensor_index", "endpoint",
     )
     data = F.struct(

@@ -35,7 +35,8 @@ class SyncPlan:
                  default_start: dt.datetime = config.DEFAULT_START,
                  default_export: str = config.DEFAULT_EXPORT_FILE,
                  default_declaration: str = config.DEFAULT_DECLARATION_FILE,
-                 bounds: str = "reference", api: str = "all", api_until_run: bool = True):
+                 bounds: str = "reference", api: str = "all", api_until_run: bool = True,
+                 connectors: tuple[str, ...] = config.CONNECTORS):
         self.t = tables
         self.run_at = as_utc(run_at)
         self.default_start = as_utc(default_start)
@@ -44,6 +45,7 @@ class SyncPlan:
         self.bounds = bounds
         self.api = api
         self.api_until = self.run_at if api_until_run else None
+        self.connectors = tuple(connectors)
 
     # Catalog ---------------------------------------------------------------
 
@@ -128,11 +130,19 @@ class SyncPlan:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return resample.union_sources(
-            resample.file_readings(self.kept),
-            resample.station_readings(self.station_datapoints),
-            resample.sensor_readings(self.sensor_readings),
-        )
+        """Readings of the selected connectors; unselected ones are not planned."""
+        parts = []
+        files = [c for c in self.connectors if c in config.FILE_CONNECTORS]
+        if files:
+            kept = self.kept
+            if len(files) < len(config.FILE_CONNECTORS):
+                kept = kept.filter(F.col("connector").isin(*files))
+            parts.append(resample.file_readings(kept))
+        if config.STATION_CONSUMPTION in self.connectors:
+            parts.append(resample.station_readings(self.station_datapoints))
+        if config.SENSOR_STREAM in self.connectors:
+            parts.append(resample.sensor_readings(self.sensor_readings))
+        return resample.union_sources(*parts)
 
     @cached_property
     def buckets(self) -> DataFrame:
