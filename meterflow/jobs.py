@@ -520,3 +520,23 @@ def backfill_payloads(spark, landing, last_day=dt.date(2026, 6, 29)) -> DataFram
     """Envelopes of every daily run, each at 04:00 so that its day's fetches count."""
     from meterflow.plans import history
     return history.backfill_payloads(_history(spark, landing, last_day, config.RUN_HOUR + 1))
+
+
+# Streams -------------------------------------------------------------------
+
+def station_response_stream(spark, landing, out_dir=None) -> DataFrame:
+    """Station responses ingested as a stream."""
+    from meterflow.streaming import responses
+    return responses.station_response_stream(spark, landing, out_dir)
+
+
+def sensor_response_stream(spark, landing, out_dir=None) -> DataFrame:
+    """Sensor responses ingested as a stream."""
+    from meterflow.streaming import responses
+    return responses.sensor_response_stream(spark, landing, out_dir)
+
+
+def stream_resample(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None) -> DataFrame:
+    """Sheet rows streamed into buckets that late rows update."""
+    from meterflow.streaming import sheets as sheet_stream
+    return sheet_stream.stream_resample(spark, landing, run_at, out_dir)

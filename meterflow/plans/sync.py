@@ -164,10 +164,18 @@ class SyncPlan:
 
     @cached_property
     def api_status(self) -> DataFrame:
-        """Every API run with its failure reason, null when it succeeded."""
-        return self._api_status(self.stations, config.STATION_CONSUMPTION, "station_id").unionByName(
-            self._api_status(self.sensors, config.SENSOR_STREAM, "stream_id")
-        )
+        """Every API run of the selected connectors, with its failure reason or null."""
+        parts = []
+        if config.STATION_CONSUMPTION in self.connectors:
+            parts.append(self._api_status(self.stations, config.STATION_CONSUMPTION, "station_id"))
+        if config.SENSOR_STREAM in self.connectors:
+            parts.append(self._api_status(self.sensors, config.SENSOR_STREAM, "stream_id"))
+        if not parts:
+            return self._api_status(self.stations, config.STATION_CONSUMPTION, "station_id").limit(0)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     @cached_property
     def failures(self) -> DataFrame:
