@@ -540,3 +540,10 @@ def stream_resample(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None)
     """Sheet rows streamed into buckets that late rows update."""
     from meterflow.streaming import sheets as sheet_stream
     return sheet_stream.stream_resample(spark, landing, run_at, out_dir)
+
+
+def incremental_sync(spark, landing, prev_run_at=None, run_at=config.DEFAULT_RUN_AT,
+                     state_dir=None) -> DataFrame:
+    """Buckets changed since the previous run, computed from what landed since."""
+    from meterflow.plans import incremental
+    return incremental.incremental_sync(spark, landing, prev_run_at, run_at, state_dir)
