@@ -547,3 +547,29 @@ def incremental_sync(spark, landing, prev_run_at=None, run_at=config.DEFAULT_RUN
     """Buckets changed since the previous run, computed from what landed since."""
     from meterflow.plans import incremental
     return incremental.incremental_sync(spark, landing, prev_run_at, run_at, state_dir)
+
+
+# Sinks ---------------------------------------------------------------------
+
+def payload_sink(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None, url=None,
+                 transport_factory=None, token_for=None) -> DataFrame:
+    """Deliver the run's envelopes; returns one delivery report row per envelope.
+
+    Without a URL the envelopes are written as JSON lines and recorded by a
+    file transport under ``out_dir`` (a dry run).
+    """
+    from meterflow.operators import payloads as P
+    from meterflow.sources import transport
+    p = _plan(spark, landing, run_at=run_at)
+    out_dir = (out_dir or session.scratch_folder(spark, "payloads")).replace("file:", "")
+    env = p.envelopes.select("run_key", "declarant_id", F.col("last_run_at").alias("run_at"),
+                             P.envelope_json().alias("json"))
+    env.select("json").write.mode("overwrite").text(f"{out_dir}/json")
+    factory = transport_factory or (lambda: transport.FolderTransport(f"{out_dir}/delivered"))
+    return transport.deliver_payloads(env, url or "file://sink", factory, token_for or (lambda d: d or "anonymous"))
+
+
+def custom_source(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
+    """Declaration rows read by a user-supplied source, through the shared steps."""
+    from meterflow.plans import custom
+    return custom.declaration_sheet_as_custom_source(spark, landing, run_at)
