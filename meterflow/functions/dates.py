@@ -14,8 +14,12 @@ from meterflow.functions.text import trim_whitespace
 
 MICROS_PER_DAY = 86_400_000_000
 
-FRENCH_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+# Day 01-31, month 01-12 and a four-digit year from 0001; the day may pass the
+# month's end and then rolls over.
+FRENCH_DATE = r"^(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/(?!0000)[0-9]{4}$"
+# Month 1-12 and day 1-31, one or two digits each, then a year of four digits
+# from 0001 or of two digits.
+US_DATE = r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/((?!0000)[0-9]{4}|[0-9]{2})$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_MINUTES = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?$"
 ISO_DATETIME = (
@@ -25,13 +29,12 @@ ISO_DATETIME = (
 HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
-def _midnight(year: Column, month: Column, day: Column) -> Column:
+def _midnight(month_start: Column, day: Column) -> Column:
     """UTC midnight of ``day`` counted from the first of the month.
 
     A day past the end of the month rolls into the next one.
     """
-    first = F.make_date(year, month, F.lit(1))
-    days = F.unix_date(first) + day - 1
+    days = F.unix_date(month_start) + day - 1
     return F.timestamp_micros(days.cast("long") * F.lit(MICROS_PER_DAY))
 
 
@@ -40,16 +43,21 @@ def french_date(c: Column) -> Column:
 
     Month must be 01-12 and day 01-31; ``31/02/2026`` rolls to 3 March.
     """
-    text = trim_whitespace(F.coalesce(c, F.lit("")))
-    return _french(text)
+    return french_date_of_trimmed(trim_whitespace(F.coalesce(c, F.lit(""))))
 
 
-def _french(text: Column) -> Column:
+def french_date_of_trimmed(text: Column) -> Column:
+    """``french_date`` of text that is already trimmed.
+
+    The pattern checks the ranges, so every cast it guards succeeds (a failing
+    cast is far slower than the pattern test), and the text is read only four
+    times, which is cheap when ``text`` is a column.
+    """
+    month_start = F.concat(
+        F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-01")
+    ).try_cast("date")
     day = F.substring(text, 1, 2).try_cast("int")
-    month = F.substring(text, 4, 2).try_cast("int")
-    year = F.substring(text, 7, 4).try_cast("int")
-    ok = text.rlike(FRENCH_DATE) & month.between(1, 12) & day.between(1, 31) & (year >= 1)
-    return F.when(ok, _midnight(year, month, day))
+    return F.when(text.rlike(FRENCH_DATE), _midnight(month_start, day))
 
 
 def iso_timestamp(c: Column) -> Column:
@@ -68,10 +76,9 @@ def iso_timestamp(c: Column) -> Column:
     return F.date_trunc("millisecond", with_zone.try_cast("timestamp"))
 
 
-def _us(text: Column) -> Column:
+def us_date_of_trimmed(text: Column) -> Column:
+    """``us_date`` of text that is already trimmed."""
     parts = F.split(text, "/")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
     year_text = F.get(parts, 2)
     year = year_text.try_cast("int")
     year = (
@@ -79,8 +86,8 @@ def _us(text: Column) -> Column:
         .when(year < 50, year + 2000)
         .otherwise(year + 1900)
     )
-    ok = text.rlike(US_DATE) & month.between(1, 12) & day.between(1, 31) & (year >= 1)
-    return F.when(ok, _midnight(year, month, day))
+    month_start = F.make_date(year, F.get(parts, 0).try_cast("int"), F.lit(1))
+    return F.when(text.rlike(US_DATE), _midnight(month_start, F.get(parts, 1).try_cast("int")))
 
 
 def us_date(c: Column) -> Column:
@@ -88,10 +95,14 @@ def us_date(c: Column) -> Column:
 
     Two-digit years 00-49 mean 20xx and 50-99 mean 19xx.
     """
-    return _us(trim_whitespace(F.coalesce(c, F.lit(""))))
+    return us_date_of_trimmed(trim_whitespace(F.coalesce(c, F.lit(""))))
 
 
 def mixed_date(c: Column) -> Column:
     """Declaration dates: French first, then ISO date or date-time, then US."""
-    text = trim_whitespace(F.coalesce(c, F.lit("")))
-    return F.coalesce(_french(text), iso_timestamp(text), _us(text))
+    return mixed_date_of_trimmed(trim_whitespace(F.coalesce(c, F.lit(""))))
+
+
+def mixed_date_of_trimmed(text: Column) -> Column:
+    """``mixed_date`` of text that is already trimmed."""
+    return F.coalesce(french_date_of_trimmed(text), iso_timestamp(text), us_date_of_trimmed(text))

@@ -20,11 +20,25 @@ def french_number(c: Column) -> Column:
     becomes the decimal mark.  Empty text, and a null cell, read as 0, the way
     a blank spreadsheet cell does.
     """
+    return number_of_text(number_text(c))
+
+
+def number_text(c: Column) -> Column:
+    """The cell with ASCII spaces removed, the first comma made a dot, trimmed."""
     text = F.replace(F.coalesce(c, F.lit("")), F.lit(" "), F.lit(""))
     comma = F.instr(text, ",")
     text = F.when(comma > 0, F.overlay(text, F.lit("."), comma, F.lit(1))).otherwise(text)
-    text = trim_whitespace(text)
-    parsed = F.when(text == "", F.lit(0.0)).when(
-        text.rlike(DECIMAL_NUMBER), text.try_cast("double")
+    return trim_whitespace(text)
+
+
+def number_of_text(text: Column) -> Column:
+    """``french_number`` of text already prepared by ``number_text``.
+
+    Only text the pattern accepts reaches the cast, so it never fails (a
+    failing cast is far slower than the pattern test).  The only non-finite
+    result left is an overflow such as '1e999'.
+    """
+    parsed = F.when(text == "", F.lit(0.0)).otherwise(
+        F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
     )
     return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)

@@ -36,7 +36,11 @@ def source_id(c: Column) -> Column:
 
 def metric_type(c: Column) -> Column:
     """Map an export label to ``index`` or ``volume_preleve``; null otherwise."""
-    label = F.lower(trim_whitespace(F.coalesce(c, F.lit(""))))
+    return metric_of_label(F.lower(trim_whitespace(F.coalesce(c, F.lit("")))))
+
+
+def metric_of_label(label: Column) -> Column:
+    """``metric_type`` of a label already trimmed and lower-cased."""
     return (
         F.when(label == "index", F.lit(config.INDEX))
         .when(label == "volume", F.lit(config.VOLUME))

@@ -32,20 +32,34 @@ def raw_cells(columns: tuple[str, ...]) -> Column:
     return F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in columns])
 
 
+def _export_texts(rows: DataFrame) -> DataFrame:
+    """Export cells trimmed once each; the parsers then read plain columns."""
+    return rows.select(
+        "row_id", "source_file", "ord", "loaded_at",
+        text.source_id(F.col("point_de_prelevement")).alias("source_id"),
+        F.lower(text.trim_whitespace(F.coalesce(F.col("index_ou_volume"), F.lit("")))).alias("label"),
+        text.trim_whitespace(F.coalesce(F.col("date_de_mesure"), F.lit(""))).alias("date_text"),
+        text.trim_whitespace(F.coalesce(F.col("date_de_fin"), F.lit(""))).alias("end_text"),
+        numbers.number_text(F.col("mesure")).alias("value_text"),
+        raw_cells(EXPORT_COLUMNS).alias("raw"),
+    )
+
+
 def clean_meter_export(rows: DataFrame) -> DataFrame:
     """Type export rows: id, metric, start and end dates and value, or a reason.
 
     Reasons, first failing: missing_id, unknown_metric, bad_date, bad_value,
-    then missing_end for volume rows without a valid end date.
+    then missing_end for volume rows without a valid end date.  Each cell is
+    trimmed once in a first projection and parsed from that column, so no
+    parser repeats the trimming of its input.
     """
-    typed = rows.select(
-        "row_id", "source_file", "ord", "loaded_at",
-        text.source_id(F.col("point_de_prelevement")).alias("source_id"),
-        text.metric_type(F.col("index_ou_volume")).alias("metric_type"),
-        dates.french_date(F.col("date_de_mesure")).alias("date"),
-        dates.french_date(F.col("date_de_fin")).alias("date_end"),
-        numbers.french_number(F.col("mesure")).alias("value"),
-        raw_cells(EXPORT_COLUMNS).alias("raw"),
+    typed = _export_texts(rows).select(
+        "row_id", "source_file", "ord", "loaded_at", "source_id",
+        text.metric_of_label(F.col("label")).alias("metric_type"),
+        dates.french_date_of_trimmed(F.col("date_text")).alias("date"),
+        dates.french_date_of_trimmed(F.col("end_text")).alias("date_end"),
+        numbers.number_of_text(F.col("value_text")).alias("value"),
+        "raw",
     )
     reason = _first_reason(
         (F.col("source_id") == "", "missing_id"),
@@ -61,17 +75,25 @@ def clean_declarations(rows: DataFrame) -> DataFrame:
     """Type declaration rows as volumes: id, start instant and value, or a reason.
 
     The end date is optional and never rejects a row; the rejected-volume and
-    usage columns are not read.  A blank volume reads as 0.
+    usage columns are not read.  A blank volume reads as 0.  As for exports,
+    cells are trimmed once and parsed from the trimmed columns.
     """
-    typed = rows.select(
+    texts = rows.select(
         "row_id", "source_file", "ord", "loaded_at",
         text.source_id(F.col("id_point_de_prelevement")).alias("source_id"),
-        F.lit(config.VOLUME).alias("metric_type"),
-        dates.mixed_date(F.col("date_debut")).alias("date"),
-        dates.mixed_date(F.col("date_fin")).alias("date_end"),
-        numbers.french_number(F.col("volume_preleve_m3")).alias("value"),
+        text.trim_whitespace(F.coalesce(F.col("date_debut"), F.lit(""))).alias("date_text"),
+        text.trim_whitespace(F.coalesce(F.col("date_fin"), F.lit(""))).alias("end_text"),
+        numbers.number_text(F.col("volume_preleve_m3")).alias("value_text"),
         raw_cells(DECLARATION_COLUMNS).alias("raw"),
     )
+    typed = texts.select(
+        "row_id", "source_file", "ord", "loaded_at", "source_id",
+        F.lit(config.VOLUME).alias("metric_type"),
+        dates.mixed_date_of_trimmed(F.col("date_text")).alias("date"),
+        dates.mixed_date_of_trimmed(F.col("end_text")).alias("date_end"),
+        numbers.number_of_text(F.col("value_text")).alias("value"),
+        "raw",
+    )
     reason = _first_reason(
         (F.col("source_id") == "", "missing_id"),
         (F.col("date").isNull(), "bad_date"),

@@ -8,9 +8,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Spark's default bound on a generated method is the JVM's 64 KB.  HotSpot
+# does not JIT-compile methods over 8000 bytes, so a stage whose generated
+# code passes that runs interpreted.  The sheet cleaning stages (many string
+# parsers in one scan) do; at 8000 Spark runs such a stage without whole-stage
+# fusion instead, with compiled per-operator code, which is over twice as fast.
+HUGE_METHOD_LIMIT = "8000"
+JVM_METHOD_LIMIT = "65535"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC; timestamps are rendered and read in UTC."""
+    """Pin the session to UTC and keep generated code within HotSpot's JIT limit.
+
+    Timestamps are rendered and read in UTC.  The method size bound is only
+    lowered when the session still has Spark's default.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, JVM_METHOD_LIMIT) == JVM_METHOD_LIMIT:
+        spark.conf.set(key, HUGE_METHOD_LIMIT)
     return spark
 
 
