@@ -54,6 +54,16 @@ DATE_CASES = [
     (" 05/02/2026\t", dt.datetime(2026, 2, 5), dt.datetime(2026, 2, 5)),
     ("", None, None),
     ("inconnu", None, None),
+    ("00/01/2026", None, None),
+    ("13/01/2026", dt.datetime(2026, 1, 13), dt.datetime(2026, 1, 13)),
+    ("01/13/2026", None, dt.datetime(2026, 1, 13)),
+    ("29/02/2025", dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 1)),
+    ("01/01/0000", None, None),
+    ("1/1/00", None, dt.datetime(2000, 1, 1)),
+    ("12/31/99", None, dt.datetime(1999, 12, 31)),
+    ("0/5/2026", None, None),
+    ("13/13/2026", None, None),
+    ("05/02/20260", None, None),
 ]
 
 
