@@ -84,18 +84,19 @@ _NUM = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 
 VALIDATE_STATION_RESPONSES_SQL = f"""
 WITH t AS (
-  SELECT response_id, status, body, json_valid(body) AS ok_json FROM station_responses),
+  SELECT response_id, status, body, coalesce(json_valid(body), false) AS ok_json,
+    CASE WHEN json_valid(body) THEN body END AS j FROM station_responses),
 s AS (
   SELECT response_id, status, body, ok_json,
-    ok_json AND json_type(body, '$.stations') = 'ARRAY'
-    AND coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$.stations[*]') AS JSON[]), lambda s:
+    ok_json AND json_type(j, '$.stations') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(CAST(json_extract(j, '$.stations[*]') AS JSON[]), lambda s:
           json_type(s, '$.stationID') = 'VARCHAR' AND json_type(s, '$.datapoints') = 'ARRAY'
           AND coalesce(list_bool_and(list_transform(CAST(json_extract(s, '$.datapoints[*]') AS JSON[]), lambda d:
                 coalesce(json_type(d, '$.dateTime') = 'VARCHAR', false)
                 AND coalesce(json_type(d, '$.consumption') IN {_NUM}, false))), true))), true)
-    AND coalesce(json_type(body, '$.count') IN {_NUM}, false)
-    AND json_type(body, '$.unknownStationIds') = 'ARRAY'
-    AND coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$.unknownStationIds[*]') AS JSON[]),
+    AND coalesce(json_type(j, '$.count') IN {_NUM}, false)
+    AND json_type(j, '$.unknownStationIds') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(CAST(json_extract(j, '$.unknownStationIds[*]') AS JSON[]),
           lambda u: json_type(u) = 'VARCHAR')), true) AS ok_shape
   FROM t)
 SELECT response_id, reason IS NULL AS valid, reason FROM (
