@@ -159,18 +159,23 @@ def normalize_metric_labels(spark, landing) -> DataFrame:
 
 
 def normalize_numbers(spark, landing) -> DataFrame:
-    """French-formatted measurements of both sheet tables as doubles."""
-    from meterflow.functions.numbers import french_number
+    """French-formatted measurements of both sheet tables as doubles.
+
+    The cell text is prepared once per row and parsed from that column.
+    """
+    from meterflow.functions.numbers import number_of_text, number_text
     t = _tables(spark, landing)
     ex = t["export_rows"].select(
         F.lit(sheets.EXPORT_TABLE).alias("source_table"), "row_id",
-        french_number(F.col("mesure")).alias("value"),
+        number_text(F.col("mesure")).alias("text"),
     )
     de = t["declaration_rows"].select(
         F.lit(sheets.DECLARATION_TABLE).alias("source_table"), "row_id",
-        french_number(F.col("volume_preleve_m3")).alias("value"),
+        number_text(F.col("volume_preleve_m3")).alias("text"),
     )
-    return ex.unionByName(de).withColumn("valid", F.col("value").isNotNull())
+    return ex.unionByName(de).select(
+        "source_table", "row_id", number_of_text(F.col("text")).alias("value")
+    ).withColumn("valid", F.col("value").isNotNull())
 
 
 def normalize_french_dates(spark, landing) -> DataFrame:
