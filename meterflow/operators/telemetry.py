@@ -88,10 +88,15 @@ def station_datapoints(checked: DataFrame) -> DataFrame:
         F.posexplode(F.when(F.col("run_reason").isNull(), F.col("datapoints"))).alias("pos", "d"),
     )
     d = F.col("d")
-    return rows.select(
+    # The time text is read from the variant once, then parsed from its column.
+    texts = rows.select(
+        "response_id", "service_account", "station_id", "fetched_at", "pos", "d",
+        F.try_variant_get(d, "$.dateTime", "string").alias("time_text"),
+    )
+    return texts.select(
         "response_id", "service_account", "station_id", "fetched_at",
         F.col("pos").cast("int").alias("pos"),
-        iso_timestamp(F.try_variant_get(d, "$.dateTime", "string")).alias("ts"),
+        iso_timestamp(F.col("time_text")).alias("ts"),
         F.try_variant_get(d, "$.consumption", "double").alias("value"),
         J.text_of(d).alias("raw"),
     )
@@ -152,11 +157,16 @@ def sensor_messages(checked: DataFrame, limit: Column | int | None = None) -> Da
         rows = rows.filter(F.col("pos") < lim)
     m = F.col("m")
     sensor_value = J.field(m, CHANNEL_VALUE)
+    # The time text is read from the variant once, then parsed from its column.
+    rows = rows.select(
+        "response_id", "service_account", "stream_id", "fetched_at", "pos", "m",
+        F.try_variant_get(m, "$.timestamp", "string").alias("time_text"),
+    )
     return rows.select(
         "response_id", "service_account", "stream_id", "fetched_at",
         F.col("pos").cast("int").alias("pos"),
         F.try_variant_get(m, "$.streamId", "string").alias("message_stream"),
-        iso_timestamp(F.try_variant_get(m, "$.timestamp", "string")).alias("ts"),
+        iso_timestamp(F.col("time_text")).alias("ts"),
         F.when(J.is_number(sensor_value), F.try_variant_get(sensor_value, "$", "double")).alias("value"),
         J.text_of(m).alias("raw"),
     ).withColumn("has_value", F.col("value").isNotNull())
