@@ -31,6 +31,7 @@ NUMBER_CASES = [
     ("1.234,5", None), ("1,234.5", None), ("1,2,3", None), ("12 m3", None), ("1d", None),
     ("1_000", None), ("NaN", None), ("Infinity", None), ("1e999", None), ("1 234", None),
     ("1 234", None), ("0x10", None),
+    ("\t12,5\n", 12.5), ("-.5", -0.5), (".", None), ("1e", None), ("-", None), ("1,", 1.0),
 ]
 
 
