@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.linear import all_words, sample_labels, sample_texts
 from meterflow.llm.tables import spark_schema
-from meterflow.llm.texts import WordCache
 
 #: Labelled texts counted for a fit, at most.
 SAMPLE_ROWS = 20_000
@@ -24,19 +22,63 @@ SAMPLE_ROWS = 20_000
 MOST_LANGUAGES = 500
 GRAM_BUCKETS = 1 << 16
 GRAM_SIZES = (1, 2, 3, 4)
+MOST_WORDS = 1_000_000
+TEXTS_AT_ONCE = 256
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
 _COUNTS = pa.schema([("grade", pa.string()), ("bucket", pa.int32()), ("count", pa.int64())])
 
 
-def word_grams(word: str) -> np.ndarray:
-    """Hashed n-grams of a lower-case word with a mark at either end."""
-    marked = f"<{word.lower()[:64]}>"
-    grams = [marked[i : i + n] for n in GRAM_SIZES for i in range(len(marked) - n + 1)]
-    return np.array(
-        [zlib.crc32(g.encode("utf-8", "surrogatepass")) % GRAM_BUCKETS for g in grams], dtype=np.int32
-    )
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of lower-case words with a mark at either end, and whose each is."""
+    marked = [f"<{word[:64]}>" for word in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
+    buckets, owners = [], []
+    for size in GRAM_SIZES:
+        count = max(len(codes) - size + 1, 0)
+        mixed = np.full(count, size, dtype=np.uint64)
+        for k in range(size):
+            mixed = (mixed ^ codes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        inside = owner[:count] == owner[size - 1 :][:count]
+        buckets.append((mixed[inside] % np.uint64(GRAM_BUCKETS)).astype(np.int64))
+        owners.append(owner[:count][inside])
+    return np.concatenate(buckets), np.concatenate(owners)
+
+
+def word_counts(text: str) -> Counter[str]:
+    counts: Counter[str] = Counter()
+    for words in all_words(text.lower()):
+        counts.update(words)
+    return counts
+
+
+class WordRows:
+    """Each word's summed log-probabilities by language, kept for up to ``MOST_WORDS`` words."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self.table = table
+        self.place: dict[str, int] = {}
+        self.rows = np.zeros((0, table.shape[1]))
+
+    def learn(self, texts: list[Counter[str]]) -> None:
+        """Make sure that the words of a few texts are known."""
+        words = set().union(*texts)
+        if len(self.place) + len(words) > MOST_WORDS:
+            self.place.clear()
+            self.rows = self.rows[:0]
+        new = list(words.difference(self.place))
+        if new:
+            buckets, owner = word_grams(new)
+            sums = [np.bincount(owner, column[buckets], len(new)) for column in self.table.T]
+            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
+            self.rows = np.concatenate([self.rows, np.array(sums).T])
+
+    def score(self, counts: Counter[str]) -> np.ndarray:
+        places = np.fromiter(map(self.place.__getitem__, counts), np.int64, len(counts))
+        return np.fromiter(counts.values(), float, len(counts)) @ self.rows[places]
 
 
 @dataclass(frozen=True)
@@ -58,26 +100,24 @@ class LanguageModel:
 
         @F.pandas_udf("lang string, score double")
         def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            rows = WordCache(lambda word: table[word_grams(word)].sum(axis=0, dtype=np.float64))
+            rows = WordRows(table)
 
-            def score(text: str) -> np.ndarray:
-                total = prior.copy()
-                for words in all_words(text):
-                    counts = Counter(words)
-                    if counts:
-                        times = np.fromiter(counts.values(), dtype=float, count=len(counts))
-                        total += times @ np.array([rows[word] for word in counts])
-                return total
+            def guess(counts: Counter[str] | None) -> tuple[str, float]:
+                if counts is None:
+                    return UNDETERMINED, 0.0
+                total = prior + rows.score(counts)
+                best = int(total.argmax())
+                return languages[best], 1 / np.exp(total - total[best]).sum()
 
             for texts in batches:
                 found = []
-                for text in texts:
-                    if not languages or text is None or not _LETTER.search(text):
-                        found.append((UNDETERMINED, 0.0))
-                        continue
-                    total = score(text)
-                    best = int(total.argmax())
-                    found.append((languages[best], 1 / np.exp(total - total[best]).sum()))
+                for start in range(0, len(texts), TEXTS_AT_ONCE):
+                    counted = [
+                        word_counts(t) if languages and t and _LETTER.search(t) else None
+                        for t in texts.iloc[start : start + TEXTS_AT_ONCE]
+                    ]
+                    rows.learn([c for c in counted if c])
+                    found += map(guess, counted)
                 yield pd.DataFrame(found, columns=["lang", "score"])
 
         return identified(text)
@@ -94,16 +134,18 @@ def fit_language(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per language and bucket seen in the partition."""
-        known = WordCache(word_grams)
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            pairs = zip(batch.column("grade").to_pylist(), batch.column("text").to_pylist(), strict=True)
-            for lang, text in pairs:
-                total = totals.setdefault(lang, np.zeros(GRAM_BUCKETS, dtype=np.int64))
-                for words in all_words(text):
-                    if words:
-                        grams = np.concatenate([known[word] for word in words])
-                        total += np.bincount(grams, minlength=GRAM_BUCKETS)
+            langs, texts = batch.column("grade").to_pylist(), batch.column("text").to_pylist()
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                counts: dict[str, Counter[str]] = {}
+                for i in range(start, min(start + TEXTS_AT_ONCE, len(texts))):
+                    counts.setdefault(langs[i], Counter()).update(word_counts(texts[i]))
+                for lang, words in counts.items():
+                    buckets, owner = word_grams(list(words))
+                    times = np.fromiter(words.values(), float, len(words))[owner]
+                    found = np.bincount(buckets, times, GRAM_BUCKETS).astype(np.int64)
+                    totals[lang] = totals.get(lang, 0) + found
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(

@@ -59,7 +59,7 @@ class SparseRows:
     ) -> SparseRows:
         """Rows over their own common buckets, or over the given ones."""
         row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(i) for i, _ in rows])
-        index = np.concatenate([i for i, _ in rows]).astype(np.int64)
+        index = np.concatenate([i for i, _ in rows]).astype(np.int32)
         value = np.concatenate([v for _, v in rows]).astype(np.float32)
         if buckets is None:
             buckets = np.flatnonzero(np.bincount(index, minlength=BUCKETS) >= least)

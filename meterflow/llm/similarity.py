@@ -116,18 +116,21 @@ class Index:
             whole = _mix(sums + _mix(name))
             each = np.repeat(sums, counts) - mixed
             rest = _mix(each + _mix(np.repeat(name, counts)))
-            if len(starts) == band.segments:
-                return np.concatenate([whole, rest])
             # A segment without shingles agrees with one that has a single shingle.
-            bare = np.setdiff1d(np.arange(band.segments, dtype=np.uint64), segment[starts])
-            return np.concatenate([whole, rest, _mix(_mix(bare + np.uint64(number << 40)))])
+            return np.concatenate([whole, rest, _bare_keys(band, number, segment[starts])])
         keys = _mix(sums + _mix(name))
         # Similar sets differ in few segments, so they agree on one among each
         # one's fullest; sparse segments, which agree by chance, are left out.
         needed = self.differences(len(hashes)) + 1
-        if len(keys) > needed:
-            keys = keys[np.lexsort((keys, -counts))[:needed]]
-        return keys
+        if len(keys) < needed:
+            return np.concatenate([keys, _bare_keys(band, number, segment[starts])])
+        return keys[np.lexsort((keys, -counts))[:needed]]
+
+
+def _bare_keys(band: Band, number: int, filled: np.ndarray) -> np.ndarray:
+    """Keys of the segments that hold no shingle."""
+    bare = np.setdiff1d(np.arange(band.segments, dtype=np.uint64), filled)
+    return _mix(_mix(bare + np.uint64(number << 40)))
 
 
 def _sign(index: Index):
@@ -231,10 +234,9 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     meeting = land(meeting.join(unique, "doc_id"), "meeting")
 
     dealt = pair_blocks(meeting, "hub", "doc_id", F.col("n_shingles") + 256, TASK_SHINGLES)
-    texts = docs.select("doc_id", "text").join(unique.select("doc_id"), "doc_id", "left_semi")
     placed = (
         dealt.select("doc_id", "task", "block", "low", "high")
-        .join(texts, "doc_id")
+        .join(docs.select("doc_id", "text"), "doc_id")
         .repartition("task")
         .sortWithinPartitions("task")
         .select("task", "doc_id", "block", "low", "high", shingle_hashes(F.col("text"), words).alias("hashes"))

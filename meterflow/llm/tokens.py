@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 from meterflow.llm.texts import slices
@@ -24,7 +25,7 @@ class Encoder:
     Special tokens written out in a text are ordinary text.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 800_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -50,7 +51,7 @@ class Encoder:
             new = list(set(pieces))
         encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
         for piece, found in zip(new, encoded, strict=True):
-            self.known[piece] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self.known[piece] = array("I", found.ids).tobytes()
 
 
 def vocabulary_size(path: str) -> int:

@@ -32,6 +32,8 @@ from meterflow.llm.linear import (
 #: Labelled texts used for a fit, at most.
 SAMPLE_ROWS = 8000
 PENALTY = 5.0
+#: Share of the harmless labelled texts that may score over a half.
+FALSE_ALARMS = 0.001
 
 #: Terms that name groups, with a neutral one first; each is swapped for the others.
 IDENTITY_TERMS = (
@@ -143,13 +145,14 @@ def fit_toxicity(
     found = SparseRows.build(rows, least=3)
     changes, weight = swaps(named_terms(texts, terms), terms)
     alike = SparseRows.build(changes, buckets=found.buckets) if changes else None
-    weights, cuts = fit_cumulative(
+    weights, _ = fit_cumulative(
         found,
         grades,
         2,
-        sparsity=2e-4,
-        balance=0.8,
+        sparsity=1e-4,
         alike=alike,
         alike_weight=penalty * weight,
+        steps=200,
     )
-    return ToxicityModel(weights, float(cuts[0]))
+    harmless = found.scores(weights[found.buckets])[grades == 0]
+    return ToxicityModel(weights, float(np.quantile(harmless, 1 - FALSE_ALARMS)))
