@@ -457,13 +457,11 @@ def keep_empty_points(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame
 
 
 def serialize_payloads(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir: str | None = None) -> DataFrame:
-    """Every envelope as JSON; with ``out_dir``, also written there as JSON lines."""
+    """Every envelope as one JSON document; with ``out_dir``, written there and read back."""
     docs = payloads.serialize(_plan(spark, landing, run_at=run_at).envelopes)
     if out_dir is not None:
-        docs.select("json").write.mode("overwrite").text(out_dir)
-        return spark.read.text(out_dir).select(
-            F.get_json_object("value", "$.sourcePointId").alias("sourcePointId"), F.col("value").alias("json")
-        )
+        docs.write.mode("overwrite").parquet(out_dir)
+        return spark.read.parquet(out_dir)
     return docs
 
 
@@ -561,8 +559,12 @@ def payload_sink(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None, url
     """Deliver the run's envelopes; returns one delivery report row per envelope.
 
     Without a URL the envelopes are written as JSON lines and recorded by a
-    file transport under ``out_dir`` (a dry run).
+    file transport under ``out_dir`` (a dry run).  A URL needs a transport and a
+    function that gives each declarant's token.  Envelopes are sent once, while the
+    report is written; reading the report sends nothing.
     """
+    if url and not (transport_factory and token_for):
+        raise ValueError("delivery to a URL needs transport_factory and token_for")
     from meterflow.operators import payloads as P
     from meterflow.sources import transport
     p = _plan(spark, landing, run_at=run_at)
@@ -571,7 +573,12 @@ def payload_sink(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir=None, url
                              P.envelope_json().alias("json"))
     env.select("json").write.mode("overwrite").text(f"{out_dir}/json")
     factory = transport_factory or (lambda: transport.FolderTransport(f"{out_dir}/delivered"))
-    return transport.deliver_payloads(env, url or "file://sink", factory, token_for or (lambda d: d or "anonymous"))
+    report = transport.deliver_payloads(
+        env, url or "file://sink", factory, token_for or (lambda d: d or "anonymous")
+    )
+    path = session.scratch_folder(spark, "delivery-report")
+    report.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def custom_source(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:

@@ -110,19 +110,22 @@ def loaded_by(rows: DataFrame, run_at: dt.datetime | None) -> DataFrame:
 
 
 def clean_rows(export_rows: DataFrame, declaration_rows: DataFrame,
-               run_at: dt.datetime | None) -> DataFrame:
-    """Clean rows of both layouts landed by ``run_at``, tagged by connector."""
+               run_at: dt.datetime | None,
+               connectors: tuple[str, ...] = config.FILE_CONNECTORS) -> DataFrame:
+    """Clean rows landed by ``run_at``, tagged by connector; only the connectors' sheets are read."""
     cols = ["row_id", "source_file", "ord", "loaded_at", "source_id", "metric_type", "date", "value"]
     export = clean_meter_export(loaded_by(export_rows, run_at)).filter(F.col("reason").isNull())
     decl = clean_declarations(loaded_by(declaration_rows, run_at)).filter(F.col("reason").isNull())
-    return export.select(
+    export = export.select(
         F.lit(config.METER_EXPORT).alias("connector"), F.lit(EXPORT_TABLE).alias("source_table"), *cols
-    ).unionByName(
-        decl.select(
-            F.lit(config.VOLUME_DECLARATION).alias("connector"),
-            F.lit(DECLARATION_TABLE).alias("source_table"), *cols,
-        )
     )
+    decl = decl.select(
+        F.lit(config.VOLUME_DECLARATION).alias("connector"),
+        F.lit(DECLARATION_TABLE).alias("source_table"), *cols,
+    )
+    if config.VOLUME_DECLARATION not in connectors:
+        return export
+    return decl if config.METER_EXPORT not in connectors else export.unionByName(decl)
 
 
 def landed_files(export_rows: DataFrame, declaration_rows: DataFrame,

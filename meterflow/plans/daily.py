@@ -127,7 +127,7 @@ def daily_sync(spark: SparkSession, landing: str, run_at=config.DEFAULT_RUN_AT,
     """
     session.prepare(spark)
     run_at = session.as_utc(run_at)
-    out_dir = out_dir or session.shared_folder(spark, "sync")
+    out_dir = out_dir or session.landing_folder(spark, "sync", landing)
     tables = Landing(spark, landing)
 
     def attempt(n: int):
@@ -189,6 +189,6 @@ def advance_cursors(spark: SparkSession, landing: str, run_at=config.DEFAULT_RUN
     out = joined.select(
         "point_key", "old_cursor", new.alias("new_cursor"),
     ).withColumn("advanced", ~F.col("new_cursor").eqNullSafe(F.col("old_cursor")))
-    cursor_dir = cursor_dir or session.shared_folder(spark, "cursors")
+    cursor_dir = cursor_dir or session.landing_folder(spark, "cursors", landing)
     _write(out, f"{cursor_dir.rstrip('/')}/run_at={stamp(plan.run_at)}")
     return spark.read.parquet(f"{cursor_dir.rstrip('/')}/run_at={stamp(plan.run_at)}")

@@ -10,9 +10,8 @@ the file points it was computed for.  At the next run:
 * API responses fetched since the previous run add their own runs, and
   earlier API runs are carried over untouched.
 
-The file buckets then equal those of a full run at the new run time.  Volume sums
-are doubles, so a change smaller than one part in 10^9 is not reported.  Each
-run writes its state under its own run time, so a restarted run overwrites
+The file buckets then equal those of a full run at the new run time.  Each run
+writes its state under its own run time, so a restarted run overwrites
 exactly what an interrupted attempt left.
 """
 
@@ -20,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import config, session
@@ -33,10 +32,25 @@ from meterflow.streaming.sheets import STATE_KEYS, finish, merge_partials, parti
 POINT_DEF = ["point_key", "connector", "file", "source_point_id", "start"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def is_api_run(run_key: Column) -> Column:
+    """API runs are keyed by connector and response id; file runs by their point."""
+    return run_key.rlike(f"^({'|'.join(config.API_CONNECTORS)}):[0-9]+$")
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """True once a table's write has been committed; a stopped write leaves no marker."""
+    return session.path_exists(spark, f"{path}/_SUCCESS")
+
+
+def differs(old: Column, new: Column) -> Column:
+    """Whether a bucket's value changed.
+
+    An index is compared as it is.  Volumes are sums of doubles, whose last bits
+    depend on the order of adding, so they are compared as decimals.
+    """
+    exact = [c.try_cast("decimal(38,9)") for c in (old, new)]
+    as_decimal = F.coalesce(exact[0] != exact[1], old != new)
+    return F.when(F.col("metric_type") == config.INDEX, old != new).otherwise(as_decimal)
 
 
 def full_state(plan: SyncPlan) -> tuple[DataFrame, DataFrame]:
@@ -58,7 +72,7 @@ def incremental_state(spark: SparkSession, tables: Landing, prev_state: DataFram
     same_new = sheets.incremental_filter(sheets.match_rows_to_points(same, fresh_rows))
     changed_all = sheets.incremental_filter(sheets.match_rows_to_points(changed, rows))
 
-    file_prev = prev_state.filter(~F.col("run_key").contains(":"))
+    file_prev = prev_state.filter(~is_api_run(F.col("run_key")))
     carried = file_prev.join(same.select(F.col("point_key").alias("run_key")), "run_key", "left_semi")
     file_state = merge_partials(carried, partial_buckets(resample.file_readings(same_new))).unionByName(
         partial_buckets(resample.file_readings(changed_all))
@@ -75,7 +89,7 @@ def incremental_state(spark: SparkSession, tables: Landing, prev_state: DataFram
         ),
         run_at=run_at, connectors=config.API_CONNECTORS,
     )
-    api_prev = prev_state.filter(F.col("run_key").contains(":"))
+    api_prev = prev_state.filter(is_api_run(F.col("run_key")))
     api_state = api_prev.unionByName(partial_buckets(api_plan.readings))
     return file_state.unionByName(api_state), points
 
@@ -86,14 +100,14 @@ def incremental_sync(spark: SparkSession, landing: str, prev_run_at=None,
     session.prepare(spark)
     run_at = session.as_utc(run_at)
     prev_run_at = session.as_utc(prev_run_at) if prev_run_at else run_at - dt.timedelta(days=1)
-    state_dir = (state_dir or session.shared_folder(spark, "incremental")).rstrip("/")
+    state_dir = (state_dir or session.landing_folder(spark, "incremental", landing)).rstrip("/")
     tables = Landing(spark, landing)
 
     def paths(at: dt.datetime) -> tuple[str, str]:
         return f"{state_dir}/buckets/run_at={stamp(at)}", f"{state_dir}/points/run_at={stamp(at)}"
 
     prev_b, prev_p = paths(prev_run_at)
-    if not (_exists(spark, prev_b) and _exists(spark, prev_p)):
+    if not (_complete(spark, prev_b) and _complete(spark, prev_p)):
         b, p = full_state(SyncPlan(tables, run_at=prev_run_at))
         b.write.mode("overwrite").parquet(prev_b)
         p.write.mode("overwrite").parquet(prev_p)
@@ -110,11 +124,7 @@ def incremental_sync(spark: SparkSession, landing: str, prev_run_at=None,
     changed = (
         F.when(F.col("old_value").isNull() & F.col("value").isNotNull(), F.lit("new"))
         .when(F.col("value").isNull(), F.lit("removed"))
-        .when(
-            F.abs(F.col("value") - F.col("old_value"))
-            > F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(F.col("old_value"))),
-            F.lit("updated"),
-        )
+        .when(differs(F.col("old_value"), F.col("value")), F.lit("updated"))
     )
     return diff.withColumn("changed", changed).filter(F.col("changed").isNotNull()).select(
         *STATE_KEYS, "value", "changed"

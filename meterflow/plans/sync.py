@@ -78,7 +78,9 @@ class SyncPlan:
 
     @cached_property
     def clean_rows(self) -> DataFrame:
-        return sheets.clean_rows(self.t["export_rows"], self.t["declaration_rows"], self.run_at)
+        return sheets.clean_rows(
+            self.t["export_rows"], self.t["declaration_rows"], self.run_at, self.connectors
+        )
 
     @cached_property
     def matched(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
@@ -25,6 +26,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     lowered when the session still has Spark's default.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object that repeats a key is still valid; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     key = "spark.sql.codegen.hugeMethodLimit"
     if spark.conf.get(key, JVM_METHOD_LIMIT) == JVM_METHOD_LIMIT:
         spark.conf.set(key, HUGE_METHOD_LIMIT)
@@ -51,6 +54,18 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "meterflow", *parts])
 
 
+def landing_folder(spark: SparkSession, name: str, landing: str) -> str:
+    """A job's folder under the shared directory, one for each landing folder."""
+    key = hashlib.sha256(landing.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return shared_folder(spark, name, f"landing-{key}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared directory for one job run."""
     return shared_folder(spark, f"{name}-{uuid.uuid4().hex}")

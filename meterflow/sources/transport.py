@@ -12,6 +12,7 @@ come from a callable evaluated on the executors, never from a column.
 from __future__ import annotations
 
 import hashlib
+import http.client
 import json
 import os
 import urllib.error
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 from meterflow import config
 
 
+#: A broken connection, a cut-off answer or an undecodable body fails its own row only.
+FAILURES = (OSError, http.client.HTTPException, ValueError)
+
+
 class HttpTransport:
     """Plain HTTPS GET and POST with a timeout."""
 
@@ -125,7 +130,7 @@ def request_table_fetch(requests: DataFrame, transport_factory: Callable[[], obj
                 headers["Accept"] = "application/json"
                 try:
                     code, text = transport.send("GET", r["url"], headers)
-                except OSError as err:
+                except FAILURES as err:
                     status.append(None), body.append(None), error.append(f"transport: {err}")
                     continue
                 status.append(code), body.append(text)
@@ -164,9 +169,13 @@ def deliver_payloads(payloads: DataFrame, url: str, transport_factory: Callable[
                 if not token:
                     status.append(None), error.append("missing_credential")
                     continue
-                code, _ = transport.send("POST", url, {
-                    "Authorization": f"Bearer {token}", "Content-Type": "application/json",
-                    "Idempotency-Key": key}, r["json"])
+                try:
+                    code, _ = transport.send("POST", url, {
+                        "Authorization": f"Bearer {token}", "Content-Type": "application/json",
+                        "Idempotency-Key": key}, r["json"])
+                except FAILURES as err:
+                    status.append(None), error.append(f"transport: {err}")
+                    continue
                 status.append(code), error.append(None if 200 <= code < 300 else "http_status")
             yield pa.RecordBatch.from_pydict({
                 "delivery_key": pa.array(keys, pa.string()), "status": pa.array(status, pa.int32()),

@@ -25,8 +25,14 @@ def table_glob(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
+def file_stream(spark: SparkSession, table: str, source: str, most: int | None) -> DataFrame:
+    """Rows of a landing table as its files arrive, up to ``most`` files at a time."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return (reader.option("maxFilesPerTrigger", most) if most else reader).parquet(source)
+
+
 def response_stream(spark: SparkSession, source: str, connector: str, out_dir: str,
-                    checkpoint_dir: str, max_files_per_trigger: int = 1) -> dict[str, str]:
+                    checkpoint_dir: str, max_files_per_trigger: int | None = None) -> dict[str, str]:
     """Run the connector over every response file landing at ``source``.
 
     Writes ``buckets`` and ``failures`` under ``out_dir``, one folder per
@@ -49,11 +55,7 @@ def response_stream(spark: SparkSession, source: str, connector: str, out_dir: s
         )
         failed.write.mode("overwrite").parquet(f"{out}/failures/batch_id={batch_id}")
 
-    stream = (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+    stream = file_stream(spark, table, source, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", checkpoint_dir)
@@ -66,10 +68,9 @@ def response_stream(spark: SparkSession, source: str, connector: str, out_dir: s
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Union of all batch folders of a stream output (empty when none ran)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
+    if not session.path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def _stream_job(spark: SparkSession, landing: str, connector: str, out_dir: str | None) -> DataFrame:

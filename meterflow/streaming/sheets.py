@@ -19,8 +19,8 @@ from meterflow import config, session
 from meterflow.functions import buckets as B
 from meterflow.operators import resample, routing, sheets
 from meterflow.plans.sync import SyncPlan
-from meterflow.sources.tables import SCHEMAS, Landing
-from meterflow.streaming.responses import table_glob
+from meterflow.sources.tables import Landing
+from meterflow.streaming.responses import file_stream, table_glob
 
 STATE_KEYS = ["run_key", "metric_type", "bucket"]
 
@@ -54,7 +54,7 @@ def finish(state: DataFrame) -> DataFrame:
 
 
 def sheet_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint_dir: str,
-                 run_at=config.DEFAULT_RUN_AT, max_files_per_trigger: int = 1) -> str:
+                 run_at=config.DEFAULT_RUN_AT, max_files_per_trigger: int | None = None) -> str:
     """Stream both sheet tables against the catalog at ``run_at``.
 
     Returns the folder of the latest state version.
@@ -67,9 +67,7 @@ def sheet_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint_d
     cutoff = plan.run_at
 
     def typed(table: str) -> DataFrame:
-        raw = spark.readStream.schema(SCHEMAS[table]).option(
-            "maxFilesPerTrigger", max_files_per_trigger
-        ).parquet(table_glob(landing, table))
+        raw = file_stream(spark, table, table_glob(landing, table), max_files_per_trigger)
         clean = (sheets.clean_meter_export if table == sheets.EXPORT_TABLE else sheets.clean_declarations)(raw)
         connector = config.METER_EXPORT if table == sheets.EXPORT_TABLE else config.VOLUME_DECLARATION
         return clean.filter(F.col("reason").isNull() & (F.col("loaded_at") <= F.lit(cutoff))).select(
@@ -98,8 +96,7 @@ def sheet_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint_d
         .start()
     )
     query.awaitTermination()
-    last = query.lastProgress
-    return latest_version(spark, state_root) if last is None else latest_version(spark, state_root)
+    return latest_version(spark, state_root)
 
 
 def latest_version(spark: SparkSession, state_root: str) -> str | None:
