@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.llm.tables import land, record_batch, spark_schema
-from meterflow.llm.tokens import Encoder
+from meterflow.llm.tokens import shared_encoder
 
 #: Partitions merged into one from each level of the tree to the next.
 FAN_IN = 16
@@ -46,7 +46,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[tuple] = []

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.tables import record_batch, running_shards, shuffle_partitions, spark_schema
-from meterflow.llm.tokens import Encoder, vocabulary_size
+from meterflow.llm.tokens import shared_encoder, vocabulary_size
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 18
@@ -69,7 +69,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         block, first, size = 0, 0, 0
         shard, names, ends, held = None, [], [], []
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
-from meterflow.llm.texts import slices
+from meterflow.llm.texts import SLICE_CHARS, slices
 
 #: White space as Unicode defines it.  Both supported pre-tokenisers always
 #: split between a character outside this class and one inside it, so pieces
@@ -26,6 +29,8 @@ class Encoder:
     """
 
     def __init__(self, path: str, most: int = 800_000) -> None:
+        # A task has one core; threads of its own would compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -34,24 +39,39 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text; new pieces are learned for many short texts at once."""
+        held: list[list[str]] = []
+        size = 0
         for text in texts:
-            parts = []
-            for piece in slices(text or ""):
-                found = _PIECE.findall(piece)
-                self._learn(found)
-                parts.append(b"".join(map(self.known.__getitem__, found)))
-            yield parts[0] if len(parts) == 1 else b"".join(parts)
-
-    def _learn(self, pieces: list[str]) -> None:
-        new = list(set(pieces).difference(self.known))
-        if not new:
-            return
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = list(set(pieces))
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
+            if len(text or "") > SLICE_CHARS:
+                yield from self._look_up(held)
+                held, size = [], 0
+                yield b"".join(b"".join(self._look_up([_PIECE.findall(s)])) for s in slices(text))
+                continue
+            held.append(_PIECE.findall(text or ""))
+            size += len(text or "")
+            if size > SLICE_CHARS:
+                yield from self._look_up(held)
+                held, size = [], 0
+        yield from self._look_up(held)
+
+    def _look_up(self, texts: list[list[str]]) -> Iterator[bytes]:
+        pieces = set().union(*texts)
+        if len(self.known) + len(pieces) > self.most:
+            # Frequent pieces come early, so the older half is the one to keep.
+            self.known = dict(islice(self.known.items(), self.most // 2))
+        new = [piece for piece in pieces if piece not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for piece, found in zip(new, encoded, strict=True):
             self.known[piece] = array("I", found.ids).tobytes()
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, text))
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for each process, so that a task finds the words of earlier tasks known."""
+    return Encoder(path)
 
 
 def vocabulary_size(path: str) -> int:
