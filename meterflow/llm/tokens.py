@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -19,11 +20,56 @@ _SPACE = "\\t-\\r " + "".join(
 )
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+#: How plain byte-level BPE splits a text.
+_BYTE_LEVEL = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+#: Runs of white space from here on are too deep for the merger's pattern matching.
+_WIDE_GAP = re.compile(r"\s{500}")
+
+
+def byte_ranks(path: str) -> dict[bytes, int] | None:
+    """Ids by byte sequence, if a tokenizers file is plain byte-level BPE.
+
+    None unless texts are only split and merged, with ids in order of the merges:
+    only then do ranks say all that the file does.
+    """
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    model, split = parts["model"], parts["pre_tokenizer"] or {}
+    affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        model.get("type", "BPE") != "BPE"
+        or any(model.get(name) for name in affixes)
+        or parts["normalizer"]
+        or (split.get("type"), split.get("add_prefix_space")) != ("ByteLevel", False)
+        or not split.get("use_regex", True)
+        or not all(token["special"] for token in parts["added_tokens"])
+    ):
+        return None
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    merged = [model["vocab"][a + b] for a, b in merges]
+    if merged != list(range(256, 256 + len(merges))):
+        return None
+    # Printable Latin-1 characters stand for their own byte, those from U+0100 on for the others.
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {token["content"] for token in parts["added_tokens"]}
+    return {
+        bytes(map(byte.__getitem__, token)): number
+        for token, number in model["vocab"].items()
+        if token not in special
+    }
+
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
-    Most words of a corpus repeat, so the ids of up to ``most`` pieces (a word
+    Plain byte-level BPE runs whole texts through tiktoken with the file's own
+    vocabulary, which gives the same ids in a fraction of the time.
+
+    For other files, most words of a corpus repeat, so the ids of up to ``most`` pieces (a word
     with the white space before it) are kept and only new pieces are encoded.
     Special tokens written out in a text are ordinary text.
     """
@@ -37,8 +83,26 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.most = most
         self.known: dict[str, bytes] = {}
+        self.merger = None
+        ranks = byte_ranks(path)
+        if ranks:
+            from tiktoken import Encoding
+
+            self.merger = Encoding(path, pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text."""
+        if self.merger is None:
+            yield from self._by_pieces(texts)
+            return
+        for text in texts:
+            if _WIDE_GAP.search(text or ""):
+                yield from self._by_pieces([text])
+            else:
+                parts = map(self.merger.encode_ordinary, slices(text or ""))
+                yield b"".join(array("I", ids).tobytes() for ids in parts)
+
+    def _by_pieces(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; new pieces are learned for many short texts at once."""
         held: list[list[str]] = []
         size = 0
