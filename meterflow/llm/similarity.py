@@ -218,7 +218,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     id reachable over links, for every row.  Rows that share an id count as one.
 
     Equal sets are merged before anything is compared.  A hot key costs one row
-    per document that has it; large groups are compared in blocks.
+    per document that has it; large groups are compared in blocks.  Tables of keys
+    and texts grow with the input, so they are merged, never broadcast.
     """
     hashed = docs.select("doc_id", shingle_hashes(F.col("text"), words).alias("hashes"))
     signed = land(hashed.mapInArrow(_sign(Index(percent)), spark_schema(_SIGNED)), "signed")
@@ -230,13 +231,13 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     keys = full.select("doc_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other"))
-    meeting = keys.join(shared.where("hub < other"), "key").select("doc_id", "hub").distinct()
+    meeting = keys.join(shared.where("hub < other").hint("merge"), "key").select("doc_id", "hub").distinct()
     meeting = land(meeting.join(unique, "doc_id"), "meeting")
 
     dealt = pair_blocks(meeting, "hub", "doc_id", F.col("n_shingles") + 256, TASK_SHINGLES)
     placed = (
         dealt.select("doc_id", "task", "block", "low", "high")
-        .join(docs.select("doc_id", "text"), "doc_id")
+        .join(docs.select("doc_id", "text").hint("merge"), "doc_id")
         .repartition("task")
         .sortWithinPartitions("task")
         .select("task", "doc_id", "block", "low", "high", shingle_hashes(F.col("text"), words).alias("hashes"))
