@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import group_labels, land, pair_blocks, sorted_groups, spark_schema
-from meterflow.llm.texts import shingle_hashes
+from meterflow.llm.texts import mix, shingle_hashes
 
 #: Sizes in one band differ by at most this factor.
 BAND_RATIO = 1.5
@@ -41,13 +41,6 @@ _SIGNED = pa.schema(
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, so that sums of them tell sets apart."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 @dataclass(frozen=True)
 class Band:
     """How sets of ``least`` to ``most`` shingles are indexed.
@@ -113,12 +106,12 @@ class Index:
         sums = np.add.reduceat(mixed, starts)
         name = segment[starts] + np.uint64(number << 40)
         if band.deletions:
-            whole = _mix(sums + _mix(name))
+            whole = mix(sums + mix(name))
             each = np.repeat(sums, counts) - mixed
-            rest = _mix(each + _mix(np.repeat(name, counts)))
+            rest = mix(each + mix(np.repeat(name, counts)))
             # A segment without shingles agrees with one that has a single shingle.
             return np.concatenate([whole, rest, _bare_keys(band, number, segment[starts])])
-        keys = _mix(sums + _mix(name))
+        keys = mix(sums + mix(name))
         # Similar sets differ in few segments, so they agree on one among each
         # one's fullest; sparse segments, which agree by chance, are left out.
         needed = self.differences(len(hashes)) + 1
@@ -130,23 +123,20 @@ class Index:
 def _bare_keys(band: Band, number: int, filled: np.ndarray) -> np.ndarray:
     """Keys of the segments that hold no shingle."""
     bare = np.setdiff1d(np.arange(band.segments, dtype=np.uint64), filled)
-    return _mix(_mix(bare + np.uint64(number << 40)))
+    return mix(mix(bare + np.uint64(number << 40)))
 
 
-def _sign(index: Index):
+def _sign(index: Index, words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("hashes")
-            values = lists.values.to_numpy().view(np.uint64)
-            ends = lists.offsets.to_numpy()
-            rows = [values[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-            digests = [(h.sum(dtype=np.uint64), _mix(h).sum(dtype=np.uint64)) for h in rows]
+            rows = [shingle_hashes(t, words) for t in batch.column("text").cast(pa.binary())]
+            digests = [(h.sum(dtype=np.uint64), mix(h).sum(dtype=np.uint64)) for h in rows]
             both = np.array(digests, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             keys = [index.keys(h).view(np.int64) for h in rows]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array(np.diff(ends).astype(np.int64)),
+                    pa.array([len(h) for h in rows], type=pa.int64()),
                     pa.array(np.ascontiguousarray(both[:, 0])),
                     pa.array(np.ascontiguousarray(both[:, 1])),
                     pa.array(keys, type=pa.list_(pa.int64())),
@@ -179,7 +169,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _compare(percent: int):
+def _compare(percent: int, words: int):
     """Compare the sets of each task exactly and keep links that span what they connect."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,16 +177,13 @@ def _compare(percent: int):
             ids = group.column("doc_id").to_numpy()
             block = group.column("block").to_numpy()
             low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-            lists = group.column("hashes").combine_chunks()
-            ends = lists.offsets.to_numpy()
-            values = lists.values.to_numpy().view(np.uint64)
-            sets = [values[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+            sets = [shingle_hashes(t, words) for t in group.column("text").cast(pa.binary())]
             left = np.flatnonzero(block == low)
             right = np.flatnonzero(block == high)
             if not len(left) or not len(right):
                 continue
             both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
-            sizes = np.diff(ends).astype(np.float64)
+            sizes = np.array([len(s) for s in sets], dtype=np.float64)
             union = sizes[left][:, None] + sizes[right][None, :] - both
             i, j = np.nonzero(100 * both.astype(np.float64) >= percent * union)
             roots = group_labels(len(ids), left[i], right[j])
@@ -221,8 +208,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     per document that has it; large groups are compared in blocks.  Tables of keys
     and texts grow with the input, so they are merged, never broadcast.
     """
-    hashed = docs.select("doc_id", shingle_hashes(F.col("text"), words).alias("hashes"))
-    signed = land(hashed.mapInArrow(_sign(Index(percent)), spark_schema(_SIGNED)), "signed")
+    sign = _sign(Index(percent), words)
+    signed = land(docs.select("doc_id", "text").mapInArrow(sign, spark_schema(_SIGNED)), "signed")
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["n_shingles", "digest", "digest2"]
     first = full.groupBy(*same).agg(F.min("doc_id").alias("first"))
@@ -240,9 +227,9 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         .join(docs.select("doc_id", "text").hint("merge"), "doc_id")
         .repartition("task")
         .sortWithinPartitions("task")
-        .select("task", "doc_id", "block", "low", "high", shingle_hashes(F.col("text"), words).alias("hashes"))
+        .select("task", "doc_id", "block", "low", "high", "text")
     )
-    links = placed.mapInArrow(_compare(percent), spark_schema(_LINKS))
+    links = placed.mapInArrow(_compare(percent, words), spark_schema(_LINKS))
     groups = connected_components(links)
 
     found = copies.join(groups, copies["first"] == groups["node"], "left").select(
