@@ -160,6 +160,16 @@ def restart_after_failure(spark: SparkSession, landing: str, run_at=config.DEFAU
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
+def upsert_cursors(known: DataFrame, moved: DataFrame) -> DataFrame:
+    """Merge a run's ``new_cursor`` by point into the ``cursor`` table.
+
+    Points that the run does not list keep their cursor, and none moves back.
+    """
+    return known.join(moved.select("point_key", "new_cursor"), "point_key", "full_outer").select(
+        "point_key", F.greatest("cursor", "new_cursor").alias("cursor")
+    )
+
+
 def advance_cursors(spark: SparkSession, landing: str, run_at=config.DEFAULT_RUN_AT,
                     cursor_dir: str | None = None) -> DataFrame:
     """Move each routed point's cursor to the latest reading it delivered.
@@ -167,7 +177,8 @@ def advance_cursors(spark: SparkSession, landing: str, run_at=config.DEFAULT_RUN
     File points take their readings after the cursor; API points take the
     readings of all their successful responses fetched by ``run_at``.  The
     cursor never moves back; a point with no readings keeps its old cursor.
-    The result is upserted into ``cursor_dir`` as a new version per run.
+    The run's result is written under ``<cursor_dir>/moves`` and upserted by point
+    into ``<cursor_dir>/cursors``, where each run leaves a whole new version.
     """
     session.prepare(spark)
     plan = SyncPlan(Landing(spark, landing), run_at=run_at)
@@ -189,6 +200,15 @@ def advance_cursors(spark: SparkSession, landing: str, run_at=config.DEFAULT_RUN
     out = joined.select(
         "point_key", "old_cursor", new.alias("new_cursor"),
     ).withColumn("advanced", ~F.col("new_cursor").eqNullSafe(F.col("old_cursor")))
-    cursor_dir = cursor_dir or session.landing_folder(spark, "cursors", landing)
-    _write(out, f"{cursor_dir.rstrip('/')}/run_at={stamp(plan.run_at)}")
-    return spark.read.parquet(f"{cursor_dir.rstrip('/')}/run_at={stamp(plan.run_at)}")
+    cursor_dir = (cursor_dir or session.landing_folder(spark, "cursors", landing)).rstrip("/")
+    moves = run_path(cursor_dir, "moves", plan.run_at)
+    _write(out, moves)
+    moved = spark.read.parquet(moves)
+    version = f"run_at={stamp(plan.run_at)}"
+    previous = session.last_committed(spark, f"{cursor_dir}/cursors", before=version)
+    if previous:
+        known = spark.read.parquet(previous)
+    else:
+        known = moved.select("point_key", F.col("old_cursor").alias("cursor"))
+    _write(upsert_cursors(known, moved), f"{cursor_dir}/cursors/{version}")
+    return moved

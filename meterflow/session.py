@@ -66,6 +66,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def last_committed(spark: SparkSession, folder: str, before: str) -> str | None:
+    """The latest subfolder named below ``before`` whose write was finished, if any."""
+    if not path_exists(spark, folder):
+        return None
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((found.getPath().getName() for found in system.listStatus(root)), reverse=True)
+    paths = (f"{folder}/{name}" for name in names if name < before)
+    return next((path for path in paths if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared directory for one job run."""
     return shared_folder(spark, f"{name}-{uuid.uuid4().hex}")
