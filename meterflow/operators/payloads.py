@@ -83,8 +83,11 @@ def payload_bounds(runs: DataFrame, series: DataFrame, bounds: str = "reference"
     )
 
 
-def provenance_columns(with_row_count: bool = True) -> list:
-    """Source type and provider metadata of a run, by connector."""
+def provenance_columns(with_row_count: bool = True, source_type: str | None = None) -> list:
+    """Source type and provider metadata of a run, by connector.
+
+    ``source_type`` sets the type of runs whose connector is not built in.
+    """
     c = F.col("connector")
     is_file = c.isin(*config.FILE_CONNECTORS)
     station = c == config.STATION_CONSUMPTION
@@ -93,7 +96,7 @@ def provenance_columns(with_row_count: bool = True) -> list:
     row_count = [F.when(is_file, F.col("row_count")).cast("long").alias("row_count")] if with_row_count else []
     return [
         F.col("source_point_id").alias("id_point_de_prelevement"),
-        F.when(is_file, F.lit("BATCH")).otherwise(F.lit("API")).alias("source_type"),
+        (F.lit(source_type) if source_type else F.when(is_file, "BATCH").otherwise("API")).alias("source_type"),
         c.alias("provider"),
         *row_count,
         F.when(c == config.VOLUME_DECLARATION, F.lit(config.DECLARATION_SHEET)).otherwise(null).alias("sheet_name"),
@@ -117,7 +120,8 @@ RUN_COLUMNS = [
 ]
 
 
-def build_envelopes(runs: DataFrame, series: DataFrame, bounds: str = "reference") -> DataFrame:
+def build_envelopes(runs: DataFrame, series: DataFrame, bounds: str = "reference",
+                    source_type: str | None = None) -> DataFrame:
     """One envelope per successful run, empty runs included.
 
     A file run with no readings has no series; an API run with none has one
@@ -138,7 +142,7 @@ def build_envelopes(runs: DataFrame, series: DataFrame, bounds: str = "reference
         )
     )
     lo, hi = ("ref_min", "ref_max") if bounds == "reference" else ("ext_min", "ext_max")
-    prov = provenance_columns(with_row_count=False)
+    prov = provenance_columns(with_row_count=False, source_type=source_type)
     joined = runs.join(summary, "run_key", "left").select(
         *[runs[x] for x in runs.columns], *[summary[x] for x in summary.columns if x != "run_key"], *prov,
     )
@@ -147,8 +151,8 @@ def build_envelopes(runs: DataFrame, series: DataFrame, bounds: str = "reference
         F.when(c.isin(*config.API_CONNECTORS), empty_api).otherwise(F.filter(empty_api, lambda x: F.lit(False))),
     )
     source_metadata = F.struct(
-        "provider", F.when(c.isin(*config.FILE_CONNECTORS), F.col("row_count")).cast("long").alias("row_count"), "sheet_name", "resolution", "station_id", "stream_id",
-        "sensor_index", "endpoint",
+        "provider", F.when(F.col("source_type") == "BATCH", F.col("row_count")).cast("long").alias("row_count"),
+        "sheet_name", "resolution", "station_id", "stream_id", "sensor_index", "endpoint",
     )
     data = F.struct(
         "id_point_de_prelevement", "source_type", source_metadata.alias("source_metadata"),
