@@ -22,7 +22,11 @@ SAMPLE_ROWS = 20_000
 MOST_LANGUAGES = 500
 GRAM_BUCKETS = 1 << 16
 GRAM_SIZES = (1, 2, 3, 4)
+#: Words of up to so many characters are kept between batches, at most ``MOST_WORDS`` of them.
+KEPT_CHARS = 64
 MOST_WORDS = 1_000_000
+#: n-grams that start in so many characters are held at once.
+GRAM_CHARS = 1 << 18
 TEXTS_AT_ONCE = 256
 UNDETERMINED = "und"
 
@@ -30,22 +34,32 @@ _LETTER = regex.compile(r"\p{L}")
 _COUNTS = pa.schema([("grade", pa.string()), ("bucket", pa.int32()), ("count", pa.int64())])
 
 
-def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of lower-case words with a mark at either end, and whose each is."""
-    marked = [f"<{word[:64]}>" for word in words]
-    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
-    buckets, owners = [], []
-    for size in GRAM_SIZES:
-        count = max(len(codes) - size + 1, 0)
-        mixed = np.full(count, size, dtype=np.uint64)
-        for k in range(size):
-            mixed = (mixed ^ codes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        inside = owner[:count] == owner[size - 1 :][:count]
-        buckets.append((mixed[inside] % np.uint64(GRAM_BUCKETS)).astype(np.int64))
-        owners.append(owner[:count][inside])
-    return np.concatenate(buckets), np.concatenate(owners)
+def word_grams(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed n-grams of whole lower-case words with a mark at either end, and whose each is.
+
+    Text written without spaces is one long word, so the words are worked through in
+    slices.  A slice reads on into the next one for the n-grams that start in it.
+    """
+    marked = "".join([f"<{word}>" for word in words])
+    ends = np.cumsum([len(word) + 2 for word in words])
+    for start in range(0, len(marked), GRAM_CHARS):
+        piece = marked[start : start + GRAM_CHARS + max(GRAM_SIZES) - 1]
+        codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        stop = start + len(codes)
+        first, last = np.searchsorted(ends, [start, stop - 1], "right")
+        lengths = np.diff(np.concatenate([[start], ends[first:last], [stop]]))
+        owner = np.repeat(np.arange(first, last + 1), lengths)
+        buckets, owners = [], []
+        for size in GRAM_SIZES:
+            count = min(max(len(codes) - size + 1, 0), GRAM_CHARS)
+            mixed = np.full(count, size, dtype=np.uint64)
+            for k in range(size):
+                mixed = (mixed ^ codes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+                mixed ^= mixed >> np.uint64(29)
+            inside = owner[:count] == owner[size - 1 :][:count]
+            buckets.append((mixed[inside] % np.uint64(GRAM_BUCKETS)).astype(np.int64))
+            owners.append(owner[:count][inside])
+        yield np.concatenate(buckets), np.concatenate(owners)
 
 
 def word_counts(text: str) -> Counter[str]:
@@ -56,25 +70,38 @@ def word_counts(text: str) -> Counter[str]:
 
 
 class WordRows:
-    """Each word's summed log-probabilities by language, kept for up to ``MOST_WORDS`` words."""
+    """Each word's summed log-probabilities by language.
+
+    Up to ``MOST_WORDS`` words are kept; long ones only until the next texts are learned.
+    """
 
     def __init__(self, table: np.ndarray) -> None:
         self.table = table
         self.place: dict[str, int] = {}
         self.rows = np.zeros((0, table.shape[1]))
+        self.long: list[str] = []
 
     def learn(self, texts: list[Counter[str]]) -> None:
         """Make sure that the words of a few texts are known."""
+        for word in self.long:  # they have the last rows
+            del self.place[word]
+        self.rows = self.rows[: len(self.place)]
         words = set().union(*texts)
         if len(self.place) + len(words) > MOST_WORDS:
             self.place.clear()
             self.rows = self.rows[:0]
-        new = list(words.difference(self.place))
+        new = words.difference(self.place)
+        self.long = [word for word in new if len(word) > KEPT_CHARS]
+        new = [*new.difference(self.long), *self.long]
         if new:
-            buckets, owner = word_grams(new)
-            sums = [np.bincount(owner, column[buckets], len(new)) for column in self.table.T]
+            sums = np.zeros((len(new), self.table.shape[1]))
+            for buckets, owner in word_grams(new):
+                first, last = owner.min(), owner.max()
+                for lang, column in enumerate(self.table.T):
+                    found = np.bincount(owner - first, column[buckets], last - first + 1)
+                    sums[first : last + 1, lang] += found
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-            self.rows = np.concatenate([self.rows, np.array(sums).T])
+            self.rows = np.concatenate([self.rows, sums])
 
     def score(self, counts: Counter[str]) -> np.ndarray:
         places = np.fromiter(map(self.place.__getitem__, counts), np.int64, len(counts))
@@ -142,10 +169,10 @@ def fit_language(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
                 for i in range(start, min(start + TEXTS_AT_ONCE, len(texts))):
                     counts.setdefault(langs[i], Counter()).update(word_counts(texts[i]))
                 for lang, words in counts.items():
-                    buckets, owner = word_grams(list(words))
-                    times = np.fromiter(words.values(), float, len(words))[owner]
-                    found = np.bincount(buckets, times, GRAM_BUCKETS).astype(np.int64)
-                    totals[lang] = totals.get(lang, 0) + found
+                    times = np.fromiter(words.values(), float, len(words))
+                    for buckets, owner in word_grams(list(words)):
+                        found = np.bincount(buckets, times[owner], GRAM_BUCKETS).astype(np.int64)
+                        totals[lang] = totals.get(lang, 0) + found
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(

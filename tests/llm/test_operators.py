@@ -305,6 +305,37 @@ def test_languages_are_told_apart(spark, sf001):
     assert {r.l for r in odd.collect()} == {"und"}
 
 
+# Made-up texts without spaces, alike in their first 70 characters.
+def test_languages_without_spaces_are_told_apart(spark):
+    draw = random.Random(6)
+    letters = {"ja": "のにはをたがでてとし", "th": "กขคงจชซญดต"}
+    langs = ["ja", "th"] * 20
+    texts = ["7" * 70 + "".join(draw.choices(letters[lang], k=200)) for lang in langs]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame(list(enumerate(langs, start=1)), "doc_id long, lang string")
+    model = language.fit_language(docs, labels.where("doc_id <= 20"))
+    rows = docs.where("doc_id > 20").select("doc_id", model.identify(F.col("text"))["lang"].alias("l"))
+    assert {r.doc_id: r.l for r in rows.collect()} == dict(enumerate(langs[20:], start=21))
+
+
+def test_long_words_give_every_gram_once(monkeypatch):
+    words = ["a", "wörter", "", "漢字かな" * 50, "b" * 99, "end"]
+    whole = [np.concatenate(parts) for parts in zip(*language.word_grams(words), strict=True)]
+    assert len(whole[0]) == sum(max(len(w) + 3 - size, 0) for w in words for size in (1, 2, 3, 4))
+    monkeypatch.setattr(language, "GRAM_CHARS", 7)
+    sliced = [np.concatenate(parts) for parts in zip(*language.word_grams(words), strict=True)]
+    assert sorted(zip(*whole, strict=True)) == sorted(zip(*sliced, strict=True))
+
+    scores = np.random.default_rng(1).normal(size=(language.GRAM_BUCKETS, 2))
+    rows = language.WordRows(scores)
+    for texts in (words[:4], words[2:], words):
+        rows.learn([collections.Counter(texts)])
+        expected = sum(scores[b].sum(axis=0) for b, _ in language.word_grams(texts))
+        assert np.allclose(rows.score(collections.Counter(texts)), expected)
+    rows.learn([collections.Counter(["a"])])
+    assert set(rows.place) == {"a", "wörter", "", "end"}
+
+
 # A made-up page with everything that is not main text around and inside the article.
 PAGE = """<html><head><title>No</title></head><body><nav><a href="/x">Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Title &amp; more</h1>
