@@ -84,7 +84,7 @@ class Index:
         return Band(least, most, whole, False)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys of one set of unsigned 64-bit hashes, in its own band and, near the top, the next."""
+        """Keys of one set of unsigned 64-bit hashes, in its own band and all later ones with similar sets."""
         size = len(hashes)
         if not self.differences(size):
             return np.zeros(0, dtype=np.uint64)  # only an equal set is similar
@@ -92,8 +92,9 @@ class Index:
         while self.band(number).most < size:
             number += 1
         found = [self._band_keys(hashes, number)]
-        if 100 * size >= self.percent * self.band(number + 1).least:
-            found.append(self._band_keys(hashes, number + 1))
+        while 100 * size >= self.percent * self.band(number + 1).least:
+            number += 1
+            found.append(self._band_keys(hashes, number))
         return np.unique(np.concatenate(found))
 
     def _band_keys(self, hashes: np.ndarray, number: int) -> np.ndarray:

@@ -125,6 +125,17 @@ def test_similar_groups_match_brute_force(spark, words, percent):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if expected[i] == i}
 
 
+@pytest.mark.parametrize("percent", [20, 60])
+def test_small_sets_link_to_much_larger_ones(spark, percent):
+    sizes = [9, 25, 100, 400]
+    texts = []
+    for size in sizes:
+        words = [f"s{size}w{i}" for i in range(100 * size // percent)]
+        texts += [" ".join(words), " ".join(words[:size])]
+    found = {r.doc_id: r.component_id for r in similar_groups(table(spark, texts), 1, percent).collect()}
+    assert found == {i: i - (i + 1) % 2 for i in range(1, len(texts) + 1)}
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     from meterflow.llm import similarity
 
