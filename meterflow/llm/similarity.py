@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.tables import group_labels, land, pair_blocks, sorted_groups, spark_schema
+from meterflow.llm.tables import (
+    group_labels,
+    land,
+    number_rows,
+    pair_blocks,
+    sorted_groups,
+    spark_schema,
+)
 from meterflow.llm.texts import mix, shingle_hashes
 
 #: Sizes in one band differ by at most this factor.
@@ -243,11 +250,33 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def _key_rows(docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, once for each id and text, under a ``doc_id`` of its own.
+
+    The new ids follow the order of the old ones; rows without an id come last.
+    """
+    named = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    rows = named.unionByName(docs.where("doc_id IS NULL")).select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie")
+    )
+    numbered = number_rows(rows, [F.col("row.doc_id").asc_nulls_last(), F.col("tie")], "rows")
+    return numbered.select(F.col("position").alias("doc_id"), "row.text", "row")
+
+
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of similar ones: the one with the smallest id.
 
-    Rows without an id, and texts without words, are all kept.
+    A row without an id stays only if no row of its group has one, and then one
+    such row does.  Rows that repeat both id and text count once.  Other texts
+    without words are all kept.
     """
-    groups = similar_groups(docs, words, percent).where("component_id < doc_id")
-    dropped = groups.select("doc_id").distinct()
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    if ids.where("doc_id IS NULL OR rows > 1").isEmpty():
+        return _drop_by_id(docs, words, percent)
+    return _drop_by_id(_key_rows(docs), words, percent).select("row.*")
+
+
+def _drop_by_id(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``drop_similar`` for rows that each have an id of their own."""
+    dropped = similar_groups(docs, words, percent).where("component_id < doc_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

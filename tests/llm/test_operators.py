@@ -125,6 +125,19 @@ def test_similar_groups_match_brute_force(spark, words, percent):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if expected[i] == i}
 
 
+# Made-up rows: landed twice, without ids, and with one id for several texts.
+def test_one_row_of_each_group_stays(spark):
+    first, near = " ".join(LONG), " ".join([*LONG[:150], "changed", *LONG[151:]])
+    rows = [(2, near), (1, first), (1, first), (None, first), (3, ""), (3, ""), (4, None), (4, None)]
+    rows += [(None, "no id here"), (None, "no id here"), (None, ""), (5, "one text"), (5, "another"), (5, near)]
+    docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], "doc_id long, text string, position int")
+    kept = drop_similar(docs, 3, 80)
+    assert kept.columns == docs.columns
+    found = collections.Counter((r.doc_id, r.text) for r in kept.collect())
+    expected = [(1, first), (3, ""), (4, None), (None, "no id here"), (None, ""), (5, "one text"), (5, "another")]
+    assert found == collections.Counter(expected)
+
+
 @pytest.mark.parametrize("percent", [20, 60])
 def test_small_sets_link_to_much_larger_ones(spark, percent):
     sizes = [9, 25, 100, 400]
