@@ -25,12 +25,16 @@ from meterflow.llm.tables import read_table
 from meterflow.llm.texts import word_count
 from meterflow.llm.tokenfile import read_tokens, write_tokens
 from meterflow.llm.toxicity import fit_toxicity
+from meterflow.llm.whitening import fit_whitening, on_grid, same_length
 from meterflow.session import prepare, scratch_folder
 
 #: A text is kept when its chance of the top quality grade is at least this.
 LEAST_TAIL = 0.5
 TOXIC_FROM = 0.5
 CAPACITY = 2048
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
 
 
 def tokenizer_path(name: str) -> str:
@@ -143,3 +147,27 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         crc32("ids").alias("ids_crc32"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one row each, with what they explain.
+
+    Embeddings are put on a grid of 1/64 first.  ``identity_error`` is measured on the
+    whitened vectors themselves.
+    """
+    vectors = same_length(read_table(prepare(spark), folder, "embeddings"))
+    vectors = vectors.withColumn("embedding", on_grid(F.col("embedding"), steps=64, shift=1_000_000))
+    model = fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances))
+    place = F.posexplode("whitened").alias("place", "value")
+    return model.apply(vectors).select("vec_id", "deviation", place).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
