@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.embeddings import link_vectors
 from meterflow.llm.language import fit_language
 from meterflow.llm.mixing import mixed_sizes
+from meterflow.llm.negatives import mine_negatives
 from meterflow.llm.packing import pack_documents
 from meterflow.llm.pages import fit_pages
 from meterflow.llm.quality import fit_quality
@@ -25,7 +26,8 @@ from meterflow.llm.tables import read_table
 from meterflow.llm.texts import word_count
 from meterflow.llm.tokenfile import read_tokens, write_tokens
 from meterflow.llm.toxicity import fit_toxicity
-from meterflow.llm.whitening import fit_whitening, on_grid, same_length
+from meterflow.llm.whitening import finite, fit_whitening, on_grid, same_length
+from meterflow.llm.windows import pack_windows
 from meterflow.session import prepare, scratch_folder
 
 #: A text is kept when its chance of the top quality grade is at least this.
@@ -171,3 +173,22 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.get(shares, F.col("place")).alias("explained"),
         F.lit(model.identity_error(vectors)).alias("identity_error"),
     )
+
+
+def even_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's pieces in near-equal training windows of 1024 tokens."""
+    docs = read_table(prepare(spark), folder, "documents")
+    return pack_windows(docs, tokenizer_path("byte_bpe_50k.json"), capacity=1024, end_id=0)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, for each of its five nearest of the same label.
+
+    Every seventh row counts with the next label, as a stand-in for label noise.
+    Entries are put on a grid of 1/256, which makes scores exact.
+    """
+    vectors = read_table(prepare(spark), folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    sound = vectors.where(finite(F.col("embedding")) & F.col("label").isNotNull())
+    rows = sound.select("vec_id", moved.alias("label"), on_grid(F.col("embedding"), 256).alias("embedding"))
+    return mine_negatives(rows, F.col("vec_id") % 50 == 0, positives=5, negatives=3, least=50, most=95)
