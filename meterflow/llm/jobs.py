@@ -7,9 +7,7 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each a
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,16 +136,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(prepare(spark), folder, "documents")
     path = scratch_folder(spark, "tokens")
     write_tokens(docs, path, tokenizer_path("word_bpe_49k.json"), end_id=1)
-
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32)
-
     return read_tokens(spark, path).select(
         "doc_id",
         "start",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

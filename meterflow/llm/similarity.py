@@ -28,7 +28,7 @@ from meterflow.llm.tables import (
 from meterflow.llm.texts import mix, shingle_hashes
 
 #: Sizes in one band differ by at most this factor.
-BAND_RATIO = 1.5
+BAND_RATIO = 2.0
 #: What one chance agreement costs against one key, for choosing how to index a band.
 CHANCE_COST = 4000
 #: A task compares sets of up to this many shingles in all; each set counts as 256 more.

@@ -115,7 +115,7 @@ def slices(text: str) -> Iterator[str]:
 class WordCache(dict):
     """Maps a word to ``compute(word)``, keeping the results of up to ``most`` words."""
 
-    def __init__(self, compute: Callable[[str], object], most: int = 400_000) -> None:
+    def __init__(self, compute: Callable[[str], object], most: int = 100_000) -> None:
         super().__init__()
         self.compute = compute
         self.most = most

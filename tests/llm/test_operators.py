@@ -222,7 +222,7 @@ def test_encoder_equals_the_tokenizer(name, end):
     letters = "aB9 é\n\t   \x1c\x85!'s<|endoftext|>漢"
     texts = [t or "" for t in ODD_TEXTS]
     texts += ["".join(draw.choice(letters) for _ in range(60)) for _ in range(300)]
-    for text, found in zip(texts, Encoder(tokenizer(name), most=500).encode(texts), strict=True):
+    for text, found in zip(texts, Encoder(tokenizer(name)).encode(texts), strict=True):
         ids = whole.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(found, "<u4").tolist() == ids
 
