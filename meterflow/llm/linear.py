@@ -15,6 +15,8 @@ from meterflow.llm.tables import spark_schema
 from meterflow.llm.texts import WordCache, slices
 
 BUCKETS = 1 << 18
+LONG_WORD = 64
+PART_CHARS = 4
 
 #: What a featurising function returns for a text: bucket and value of each feature.
 Features = tuple[np.ndarray, np.ndarray]
@@ -39,6 +41,25 @@ def all_words(text: str) -> Iterator[list[str]]:
         yield piece.split()
 
 
+def word_parts(text: str) -> Iterator[list[str]]:
+    """The words of a whole text, slice by slice, with long ones in parts.
+
+    A paragraph written without spaces is one word.  Beyond ``LONG_WORD`` characters,
+    overlapping runs of ``PART_CHARS`` follow a word's beginning, each after a space.
+    """
+    for words in all_words(text):
+        if max(map(len, words), default=0) <= LONG_WORD:
+            yield words
+            continue
+        parts = []
+        for word in words:
+            parts.append(word[:LONG_WORD])
+            if len(word) > LONG_WORD:
+                starts = range(0, len(word), PART_CHARS // 2)
+                parts += [f" {word[i : i + PART_CHARS]}" for i in starts]
+        yield parts
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -158,8 +179,8 @@ def sample_texts(docs: DataFrame, sample: DataFrame, most: int) -> DataFrame:
     the texts are not shuffled.  Should ids repeat, texts stop at twice as many.
     """
     ids = F.broadcast(sample.select(F.col("doc_id").alias("_id"), "grade"))
-    found = docs.join(ids, docs["doc_id"] == F.col("_id"))
-    return found.where(docs["text"].isNotNull()).select("grade", docs["text"]).limit(2 * most)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    return texts.join(ids, F.col("doc_id") == F.col("_id")).select("grade", "text").limit(2 * most)
 
 
 def collect_features(

@@ -27,7 +27,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
     A share of every length is taken first, which keeps the source's mix of
     lengths; the longest documents then close in on the budget, and a bounded
-    knapsack over the remaining lengths finds the closest sum not above it.
+    knapsack over the remaining lengths finds the closest sum, above it or below.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or total == 0:
@@ -49,23 +49,29 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 
 def _knapsack(lengths: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
-    """Exact bounded knapsack: bit s of ``reach`` says that some choice sums to s."""
+    """Exact bounded knapsack: bit s of ``reach`` says that some choice sums to s.
+
+    Taking nothing misses the budget by all of it, so sums up to twice the budget count.
+    """
     chosen = np.zeros(len(lengths), dtype=np.int64)
-    budget = min(budget, int((lengths * free).sum()))
-    mask = (1 << (budget + 1)) - 1
+    limit = min(2 * budget, int((lengths * free).sum()))
+    mask = (1 << (limit + 1)) - 1
     reach, steps = 1, []
     for i in np.argsort(lengths, kind="stable"):
         size, rest, chunk = int(lengths[i]), int(free[i]), 1
-        while rest > 0 and size <= budget and not reach >> budget & 1:
+        while rest > 0 and size <= limit and not reach >> budget & 1:
             take = min(chunk, rest)
-            if take * size > budget:
-                take = budget // size
+            if take * size > limit:
+                take = limit // size
                 rest = take
             steps.append((i, take, reach))
             reach |= (reach << take * size) & mask
             rest -= take
             chunk *= 2
-    at = reach.bit_length() - 1
+    at = (reach & ((1 << (budget + 1)) - 1)).bit_length() - 1
+    above = reach >> budget
+    if above and (above & -above).bit_length() - 1 < budget - at:
+        at = budget + (above & -above).bit_length() - 1
     for i, take, before in reversed(steps):
         if not before >> at & 1:
             chosen[i] += take

@@ -100,33 +100,37 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pack(items: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to items that have a ``length`` from 1 to ``capacity``.
 
+    Earlier columns of these names are replaced.
+
     Every partition packs its own items.  Full and nearly full bins are done;
     the emptiest ones become items of the next level, where fewer partitions
     merge them again, down to one.  What goes on is bounded for each partition,
-    so no task holds more as the input grows.  Other columns pass through.
+    so no task holds more as the input grows, and nothing is lost by it: best fit
+    leaves at most one bin of a batch half empty, so few could merge.  Other columns pass through.
     """
+    items = items.drop("sequence_id", "offset")
     schema = T.StructType(
         [
             *items.schema.fields,
             T.StructField("sequence_id", T.LongType()),
             T.StructField("offset", T.LongType()),
-            T.StructField("open", T.BooleanType()),
+            T.StructField("_open", T.BooleanType()),
         ]
     )
     level = land(items.mapInArrow(_packer(capacity, 0, True, False), schema), "pack-0")
-    done = level.where("NOT open")
-    parts = level.where("open").select(F.shiftright("sequence_id", 36)).distinct().count()
+    done = level.where("NOT _open")
+    parts = level.where("_open").select(F.shiftright("sequence_id", 36)).distinct().count()
     depth = 0
     while parts > 1:
         parts = math.ceil(parts / FAN_IN)
         depth += 1
         merge = _packer(capacity, depth, parts > 1, True)
-        merged = level.where("open").repartition(parts, "sequence_id").mapInArrow(merge, schema)
+        merged = level.where("_open").repartition(parts, "sequence_id").mapInArrow(merge, schema)
         level = land(merged, f"pack-{depth}")
-        done = done.unionByName(level.where("NOT open"))
+        done = done.unionByName(level.where("NOT _open"))
     if depth == 0:
         done = level
-    return done.drop("open")
+    return done.drop("_open")
 
 
 def _packer(capacity: int, depth: int, more: bool, merging: bool):
@@ -149,8 +153,8 @@ def _packer(capacity: int, depth: int, more: bool, merging: bool):
             going[emptiest] = fills[emptiest] < 0.98 * capacity
         place = TaskContext.get().partitionId()
         first = (depth << 58) | (place << 36) | (turn << 24)
-        names = [n for n in table.column_names if n not in ("sequence_id", "offset", "open")]
-        made = {"sequence_id": first + bins, "offset": offsets, "open": going[bins]}
+        names = [n for n in table.column_names if n not in ("sequence_id", "offset", "_open")]
+        made = {"sequence_id": first + bins, "offset": offsets, "_open": going[bins]}
         table = table.select(names)
         for name, values in made.items():
             table = table.append_column(name, pa.array(values))

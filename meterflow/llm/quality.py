@@ -16,13 +16,13 @@ from meterflow.llm.linear import (
     BUCKETS,
     Features,
     SparseRows,
-    all_words,
     bucket,
     collect_features,
     fit_cumulative,
     sample_labels,
     sample_texts,
     sigmoid,
+    word_parts,
     word_weights,
 )
 
@@ -38,18 +38,24 @@ _DIGITS = re.compile(r"\d+")
 
 
 def word_features(word: str) -> Iterator[str]:
-    """The word itself, its length, and the shape of its end (case, digits, symbols)."""
+    """The word itself, its length, and the shape of its end (case, digits, symbols).
+
+    A part of a long word has but one feature, itself.
+    """
+    if word[0] == " ":
+        yield f"part {word.lower()}"
+        return
     shape = _DIGITS.sub("9", _LOWER.sub("a", _UPPER.sub("AA", word[-24:])))
     yield f"shape {shape[-6:]}"
     yield f"length {min(len(word), 20)}"
-    yield f"word {word.lower()[:64]}"
+    yield f"word {word.lower()}"
 
 
 def text_features(text: str) -> Features:
     """Average of the word features, and the share of words equal to the one before."""
     found: Counter[int] = Counter()
     total = 0
-    for words in all_words(text):
+    for words in word_parts(text):
         total += len(words)
         for word, times in Counter(words).items():
             for feature in word_features(word):
@@ -87,7 +93,7 @@ class QualityModel:
 
             def score(text: str | None) -> float:
                 total, found = 0, 0.0
-                for words in all_words(text or ""):
+                for words in word_parts(text or ""):
                     total += len(words)
                     found += sum(map(known.__getitem__, words)) + again * _repeats(words)
                 return found / (total + NEUTRAL_WORDS)

@@ -19,13 +19,13 @@ from meterflow.llm.linear import (
     BUCKETS,
     Features,
     SparseRows,
-    all_words,
     bucket,
     collect_features,
     fit_cumulative,
     sample_labels,
     sample_texts,
     sigmoid,
+    word_parts,
     word_weights,
 )
 
@@ -49,8 +49,12 @@ def word_features(word: str) -> Iterator[str]:
     """The word without punctuation at its ends, and how it begins.
 
     Beginnings carry what a stem says over to forms that no label has shown.
+    A part of a long word has but one feature, itself.
     """
-    core = word.lower().strip(_EDGE)[:64]
+    if word[0] == " ":
+        yield word.lower()
+        return
+    core = word.lower().strip(_EDGE)
     if core:
         yield core
         for size in (4, 5, 7):
@@ -61,7 +65,7 @@ def word_features(word: str) -> Iterator[str]:
 def text_features(text: str) -> Features:
     """How many different words of a text have each feature."""
     words: set[str] = set()
-    for found in all_words(text):
+    for found in word_parts(text):
         words.update(found)
     index = [bucket(f) for word in words for f in word_features(word)]
     buckets, counts = np.unique(np.array(index, dtype=np.int32), return_counts=True)
@@ -114,7 +118,7 @@ class ToxicityModel:
 
             def score(text: str | None) -> float:
                 words: set[str] = set()
-                for found in all_words(text or ""):
+                for found in word_parts(text or ""):
                     words.update(found)
                 # Exact order-free sum: equal texts score alike on every machine.
                 return sum(sorted(filter(None, map(known.__getitem__, words))))

@@ -189,7 +189,24 @@ def test_budget_is_met_by_lengths(budget):
     taken = mixing.fit_budget(lengths, counts, budget)
     assert ((taken >= 0) & (taken <= counts)).all()
     total = int((lengths * counts).sum())
-    assert 0 <= min(budget, total) - int((taken * lengths).sum()) <= 2
+    assert abs(min(budget, total) - int((taken * lengths).sum())) <= 2
+
+
+def test_small_budgets_get_the_nearest_sum():
+    assert mixing.fit_budget(np.array([100]), np.array([1]), 90).tolist() == [1]
+    assert mixing.fit_budget(np.array([100]), np.array([1]), 40).tolist() == [0]
+    draw = random.Random(8)
+    for _ in range(60):
+        lengths = np.array(sorted(draw.sample(range(1, 60), 4)))
+        counts = np.array([draw.randrange(1, 3) for _ in lengths])
+        sums = {0}
+        for length, count in zip(lengths.tolist(), counts.tolist(), strict=True):
+            sums = {s + k * length for s in sums for k in range(count + 1)}
+        budget = draw.randrange(1, max(sums))
+        # A share of every length is taken first; with fewer than one each, the search is exact.
+        if all(int(c) * budget < max(sums) for c in counts):
+            taken = int((mixing.fit_budget(lengths, counts, budget) * lengths).sum())
+            assert abs(taken - budget) == min(abs(s - budget) for s in sums)
 
 
 def test_mix_comes_to_its_targets(spark):
@@ -308,6 +325,31 @@ def test_toxicity_does_not_blame_a_named_group(spark):
     assert fair[3] == fair[4]
 
 
+# Made-up text without spaces: only characters after the first 64 tell the kinds apart.
+def test_words_count_whole_and_columns_may_clash(spark):
+    draw = random.Random(6)
+    start = "あいうえおかきくけこ" * 8
+    texts, marks = [], []
+    for i in range(200):
+        end = "".join(draw.choice("毒悪" if i % 2 else "花空") for _ in range(60))
+        texts.append(start + end)
+        marks.append((i + 1, i % 2, i % 2))
+    docs = table(spark, texts).selectExpr("*", "9 AS grade", "9 AS toxic", "9 AS lang", "9 AS label", "9 AS open")
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int, grade int")
+    toxic = toxicity.fit_toxicity(docs, labels).score(F.col("text"))
+    judged = quality.fit_quality(docs, labels.select("doc_id", "grade")).judge(F.col("text"))["tail"]
+    rows = docs.select((F.col("doc_id") % 2 == 0).alias("odd"), toxic.alias("t"), judged.alias("q")).collect()
+    assert all((row.q >= 0.5) == row.odd for row in rows)
+    # The threshold lets one harmless text in a thousand, here one, score just over a half.
+    assert sum((row.t >= 0.5) != row.odd for row in rows) <= 1
+    langs = labels.selectExpr("doc_id", "string(toxic) AS lang")
+    assert language.fit_language(docs, langs).languages == ("0", "1")
+    items = docs.selectExpr("doc_id", "9 AS open", "length(text) AS length", "9 AS offset")
+    packed = packing.pack(items, 1000)
+    assert set(packed.columns) == {"doc_id", "open", "length", "sequence_id", "offset"}
+    assert packed.where("open = 9").count() == 200
+
+
 def test_classifiers_without_labels_keep_everything(spark):
     docs = table(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "doc_id long, toxic int, grade int, lang string")
