@@ -9,6 +9,9 @@ UTC = dt.timezone.utc
 # Run time used when a caller gives none.
 DEFAULT_RUN_AT = dt.datetime(2026, 6, 30, 3, 0, 0, tzinfo=UTC)
 
+# Run time of reports and fetches when a caller gives none.
+REPORT_AT = dt.datetime(2026, 6, 1, 3, 0, 0, tzinfo=UTC)
+
 # Start instant of a point that has no cursor, for every connector.
 DEFAULT_START = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=UTC)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow import config, session
 from meterflow.functions import dates
-from meterflow.operators import catalog, payloads, resample, routing, sheets, telemetry
+from meterflow.operators import catalog, payloads, reports, resample, routing, sheets, telemetry
 from meterflow.plans.sync import SyncPlan
 from meterflow.sources.tables import Landing
 
@@ -585,3 +585,54 @@ def custom_source(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
     """Declaration rows read by a user-supplied source, through the shared steps."""
     from meterflow.plans import custom
     return custom.declaration_sheet_as_custom_source(spark, landing, run_at)
+
+
+# Reports -------------------------------------------------------------------
+
+def declarant_volumes(spark, landing, run_at=config.REPORT_AT) -> DataFrame:
+    """Volume each declarant withdrew per month, over all its points and sources."""
+    p = _plan(spark, landing, run_at=run_at)
+    return reports.declarant_volumes(p.file_points, p.clean_rows, p.routed, p.station_datapoints)
+
+
+def index_consumption(spark, landing) -> DataFrame:
+    """Consumption of each meter between its successive daily indexes."""
+    exports = sheets.clean_meter_export(_tables(spark, landing)["export_rows"])
+    readings = _all_responses(spark, landing).sensor_readings
+    return reports.index_consumption(reports.daily_indexes(exports, readings))
+
+
+def _volume_rows(t: Landing) -> DataFrame:
+    """Accepted volume rows of both sheets with the period that they cover."""
+    columns = ["source_file", "source_id", "value", "date", "date_end"]
+    exports = sheets.clean_meter_export(t["export_rows"]).filter(F.col("metric_type") == config.VOLUME)
+    declared = sheets.clean_declarations(t["declaration_rows"])
+    tagged = [
+        rows.filter(F.col("reason").isNull()).select(F.lit(name).alias("source_table"), *columns)
+        for name, rows in ((sheets.EXPORT_TABLE, exports), (sheets.DECLARATION_TABLE, declared))
+    ]
+    return tagged[0].unionByName(tagged[1])
+
+
+def spread_volumes(spark, landing) -> DataFrame:
+    """Reported volumes per source and month, spread over the days that they cover."""
+    return reports.spread_volumes(_volume_rows(_tables(spark, landing)))
+
+
+def meter_volume_check(spark, landing) -> DataFrame:
+    """Reported volumes of each meter and month beside what its index readings show."""
+    t = _tables(spark, landing)
+    exports = sheets.clean_meter_export(t["export_rows"])
+    volumes = exports.filter(F.col("reason").isNull() & (F.col("metric_type") == config.VOLUME))
+    spread = reports.spread_volumes(volumes.withColumn("source_table", F.lit(sheets.EXPORT_TABLE)))
+    indexes = reports.daily_indexes(exports)
+    return reports.meter_volume_check(spread, reports.index_consumption(indexes))
+
+
+def coverage_gaps(spark, landing, run_at=config.REPORT_AT) -> DataFrame:
+    """Stretches of days in which a metering point delivered no reading."""
+    p = _plan(spark, landing, run_at=run_at)
+    days = reports.reading_days(
+        p.file_points, p.clean_rows, p.routed, p.station_datapoints, p.sensor_readings
+    )
+    return reports.coverage_gaps(p.routed, days, p.run_at)
