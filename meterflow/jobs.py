@@ -2,22 +2,26 @@
 
 A landing folder holds ``account_declarants``, ``declarant_contexts``,
 ``export_rows``, ``declaration_rows``, ``station_responses`` and
-``sensor_responses`` as Parquet.  Every job returns a lazy DataFrame; jobs
-that write tables say so and take an output folder, defaulting to a folder
-under the session's ``spark.checkpoint.dir``.
+``sensor_responses`` as Parquet.  Every job returns a lazy DataFrame.  Jobs that
+write tables say so; ``plans.tables.JobTables`` reads these back by job name and run
+time.  Whole runs take an output folder, by default one under the session's
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import config, session
 from meterflow.functions import dates
+from meterflow.functions import json as J
 from meterflow.operators import catalog, payloads, reports, resample, routing, sheets, telemetry
 from meterflow.plans.sync import SyncPlan
+from meterflow.plans.tables import BUCKETS, FAILURES, PAYLOADS, POINTS, READINGS, REJECTS, JobTables
 from meterflow.sources.tables import Landing
 
 
@@ -67,14 +71,17 @@ def configured_points(spark, landing) -> DataFrame:
 
 
 def validate_catalog(spark, landing) -> DataFrame:
-    """Format and validity of every catalog response."""
+    """Format and validity of every catalog response; writes the rejected responses and contexts."""
     t = _tables(spark, landing)
+    rejected = SyncPlan(t, api_until_run=False).catalog_rejects()
+    JobTables(spark, landing, "validate_catalog").write(REJECTS, rejected)
     return catalog.validate_catalog(t["account_declarants"], t["declarant_contexts"]).drop("reject_reason")
 
 
 def catalog_points(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """The metering points of the run at ``run_at``."""
-    return _plan(spark, landing, run_at=run_at).points
+    """The metering points of the run at ``run_at``; writes the points table."""
+    points = _plan(spark, landing, run_at=run_at).points
+    return JobTables(spark, landing, "catalog_points", run_at).write(POINTS, points)
 
 
 def route_connectors(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
@@ -85,10 +92,11 @@ def route_connectors(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
 
 
 def unknown_connectors(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """Catalog points whose connector is not registered."""
-    return _plan(spark, landing, run_at=run_at).unknown.select(
+    """Catalog points whose connector is not registered; writes them as point failures."""
+    unknown = _plan(spark, landing, run_at=run_at).unknown.select(
         "point_key", "connector", "source_point_id", "reason"
     )
+    return JobTables(spark, landing, "unknown_connectors", run_at).write(FAILURES, unknown)
 
 
 def resolve_start(spark, landing, run_at=config.DEFAULT_RUN_AT,
@@ -197,22 +205,32 @@ def normalize_mixed_dates(spark, landing) -> DataFrame:
 
 
 def normalize_timestamps(spark, landing) -> DataFrame:
-    """Every distinct cursor, station dateTime and sensor timestamp text, read."""
+    """Every distinct cursor, station dateTime and sensor timestamp text, read.
+
+    Texts of every body that parses count, whether or not its response is accepted.
+    """
     t = _tables(spark, landing)
-    checked = catalog.check_contexts(t["declarant_contexts"])
-    cursors = catalog.legacy_points(checked).select(F.col("cursor_text").alias("text")).unionByName(
-        catalog.exploitation_entries(checked).select(F.col("cursor_text").alias("text"))
-    )
-    st = telemetry.check_station_responses(t["station_responses"])
-    station_texts = st.select(F.explode(F.when(F.col("valid"), F.col("stations"))).alias("s")).select(
-        F.explode(F.try_variant_get(F.col("s"), "$.datapoints", "array<variant>")).alias("d")
-    ).select(F.try_variant_get(F.col("d"), "$.dateTime", "string").alias("text"))
-    se = telemetry.check_sensor_responses(t["sensor_responses"])
-    sensor_texts = se.select(F.explode(F.when(F.col("valid"), F.col("messages"))).alias("m")).select(
-        F.try_variant_get(F.col("m"), "$.timestamp", "string").alias("text")
-    )
-    texts = cursors.unionByName(station_texts).unionByName(sensor_texts).filter(F.col("text").isNotNull())
-    return texts.distinct().select("text", dates.iso_timestamp(F.col("text")).alias("ts"))
+
+    def elements(frame: DataFrame, *paths: str) -> DataFrame:
+        """The elements of arrays of arrays, as ``v``."""
+        for path in paths:
+            frame = frame.select(F.explode(J.as_array(J.field(F.col("v"), path))).alias("v"))
+        return frame
+
+    contexts, stations, sensors = (
+        t[name].select(J.parse(F.col("body")).alias("v"))
+        for name in ("declarant_contexts", "station_responses", "sensor_responses")
+    )
+    cursor = "$.mostRecentAvailableDate"
+    fields = [
+        (elements(contexts, "$.data", "$.points"), cursor),
+        (elements(contexts, "$.exploitations"), cursor),
+        (elements(stations, "$.stations", "$.datapoints"), "$.dateTime"),
+        (elements(sensors, "$"), "$.timestamp"),
+    ]
+    texts = [rows.select(J.string_at(F.col("v"), path).alias("text")) for rows, path in fields]
+    distinct = reduce(DataFrame.unionByName, texts).filter(F.col("text").isNotNull()).distinct()
+    return distinct.select("text", dates.iso_timestamp(F.col("text")).alias("ts"))
 
 
 def match_rows_to_points(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
@@ -245,25 +263,35 @@ def unmatched_sheet_rows(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFr
     return sheets.unmatched_sheet_rows(p.clean_rows, p.file_points)
 
 
-def _file_ingest(p: SyncPlan, connector: str) -> DataFrame:
-    b = p.buckets.filter(F.col("connector") == connector)
-    return b.select(
+def _file_ingest(spark, landing, connector: str, sheet: str, job: str, run_at, **defaults) -> DataFrame:
+    p = _plan(spark, landing, run_at=run_at, connectors=(connector,), **defaults)
+    tables = JobTables(spark, landing, job, run_at)
+    tables.write(REJECTS, p.row_rejects(p.run_at, (sheet,)))
+    tables.write(FAILURES, p.failures.filter(F.col("connector") == connector))
+    buckets = p.buckets.filter(F.col("connector") == connector).select(
         F.col("run_key").alias("point_key"), "source_point_id", "metric_type", "bucket", "value", "n_readings"
     )
+    return tables.write(BUCKETS, buckets)
 
 
 def meter_export_ingest(spark, landing, run_at=config.DEFAULT_RUN_AT,
                         default_export=config.DEFAULT_EXPORT_FILE) -> DataFrame:
-    """Daily index and volume buckets of every meter-export point."""
-    return _file_ingest(_plan(spark, landing, run_at=run_at, default_export=default_export,
-                              connectors=(config.METER_EXPORT,)), config.METER_EXPORT)
+    """Daily index and volume buckets of every meter-export point.
+
+    Writes the buckets, the rejected sheet rows and the failed points.
+    """
+    return _file_ingest(spark, landing, config.METER_EXPORT, sheets.EXPORT_TABLE, "meter_export_ingest",
+                        run_at, default_export=default_export)
 
 
 def volume_declaration_ingest(spark, landing, run_at=config.DEFAULT_RUN_AT,
                               default_declaration=config.DEFAULT_DECLARATION_FILE) -> DataFrame:
-    """Daily volume buckets of every volume-declaration point."""
-    return _file_ingest(_plan(spark, landing, run_at=run_at, default_declaration=default_declaration,
-                              connectors=(config.VOLUME_DECLARATION,)), config.VOLUME_DECLARATION)
+    """Daily volume buckets of every volume-declaration point.
+
+    Writes the buckets, the rejected sheet rows and the failed points.
+    """
+    return _file_ingest(spark, landing, config.VOLUME_DECLARATION, sheets.DECLARATION_TABLE,
+                        "volume_declaration_ingest", run_at, default_declaration=default_declaration)
 
 
 # API responses -------------------------------------------------------------
@@ -294,18 +322,23 @@ def first_matching_station(spark, landing) -> DataFrame:
 
 
 def missing_stations(spark, landing) -> DataFrame:
-    """Valid station responses that lack the requested station."""
+    """Valid station responses that lack the requested station; writes them as point failures."""
     st = _all_responses(spark, landing).stations
-    return st.filter(F.col("valid") & F.col("station_pos").isNull()).select(
+    missing = st.filter(F.col("valid") & F.col("station_pos").isNull()).select(
         "response_id", "station_id", "service_account", "listed_unknown",
         F.lit("station_not_found").alias("reason"),
     )
+    return JobTables(spark, landing, "missing_stations").write(FAILURES, missing)
 
 
 def flatten_datapoints(spark, landing) -> DataFrame:
-    """Timestamped volume readings of the requested station of each response."""
-    dp = _all_responses(spark, landing).station_datapoints
-    return dp.filter(F.col("ts").isNotNull()).select("response_id", "station_id", "pos", "ts", "value")
+    """Timestamped volume readings of the requested station of each response.
+
+    Writes the datapoints that are dropped as rejects.
+    """
+    p = _all_responses(spark, landing)
+    JobTables(spark, landing, "flatten_datapoints").write(REJECTS, p.station_rejects)
+    return p.station_datapoints.filter(F.col("ts").isNotNull()).select("response_id", "station_id", "pos", "ts", "value")
 
 
 def extract_sensor_channel(spark, landing) -> DataFrame:
@@ -349,29 +382,39 @@ def drop_invalid_timestamps(spark, landing) -> DataFrame:
     return st.unionByName(se)
 
 
-def station_consumption_ingest(spark, landing) -> DataFrame:
-    """Hourly consumption buckets of every successful station response."""
-    b = _all_responses(spark, landing, (config.STATION_CONSUMPTION,)).buckets
-    return b.select(
+def _api_ingest(spark, landing, connector: str, id_column: str, job: str) -> DataFrame:
+    p = _all_responses(spark, landing, (connector,))
+    tables = JobTables(spark, landing, job)
+    failed = p.api_status.filter(F.col("run_reason").isNotNull())
+    tables.write(FAILURES, failed.select("run_key", "connector", "source_point_id", F.col("run_reason").alias("reason")))
+    return tables.write(BUCKETS, p.buckets.select(
         F.element_at(F.split("run_key", ":"), -1).cast("long").alias("response_id"),
-        F.col("source_point_id").alias("station_id"), "metric_type", "bucket", "value", "n_readings",
-    )
+        F.col("source_point_id").alias(id_column), "metric_type", "bucket", "value", "n_readings",
+    ))
+
+
+def station_consumption_ingest(spark, landing) -> DataFrame:
+    """Hourly consumption buckets of every successful station response.
+
+    Writes the buckets and the failed responses with their reasons.
+    """
+    return _api_ingest(spark, landing, config.STATION_CONSUMPTION, "station_id", "station_consumption_ingest")
 
 
 def sensor_stream_ingest(spark, landing) -> DataFrame:
-    """Quarter-hour index buckets of every successful sensor response."""
-    b = _all_responses(spark, landing, (config.SENSOR_STREAM,)).buckets
-    return b.select(
-        F.element_at(F.split("run_key", ":"), -1).cast("long").alias("response_id"),
-        F.col("source_point_id").alias("stream_id"), "metric_type", "bucket", "value", "n_readings",
-    )
+    """Quarter-hour index buckets of every successful sensor response.
+
+    Writes the buckets and the failed responses with their reasons.
+    """
+    return _api_ingest(spark, landing, config.SENSOR_STREAM, "stream_id", "sensor_stream_ingest")
 
 
 # Readings, buckets, payloads -----------------------------------------------
 
 def union_sources(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """Accepted readings of all four connectors in one shape."""
-    return _plan(spark, landing, run_at=run_at).readings
+    """Accepted readings of all four connectors in one shape; writes the readings table."""
+    readings = _plan(spark, landing, run_at=run_at).readings
+    return JobTables(spark, landing, "union_sources", run_at).write(READINGS, readings)
 
 
 def order_readings(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
@@ -394,11 +437,12 @@ def bucket_last(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
 
 
 def resample_readings(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """Every series bucketed at its own granularity."""
-    return _plan(spark, landing, run_at=run_at).buckets.select(
+    """Every series bucketed at its own granularity; writes the buckets table."""
+    buckets = _plan(spark, landing, run_at=run_at).buckets.select(
         "connector", "run_key", "source_point_id", "metric_type", "granularity", "unit", "bucket",
         "value", "n_readings", "first_ord",
     )
+    return JobTables(spark, landing, "resample", run_at).write(BUCKETS, buckets)
 
 
 def align_buckets(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
@@ -457,22 +501,24 @@ def keep_empty_points(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame
 
 
 def serialize_payloads(spark, landing, run_at=config.DEFAULT_RUN_AT, out_dir: str | None = None) -> DataFrame:
-    """Every envelope as one JSON document; with ``out_dir``, written there and read back."""
+    """Writes every envelope as one JSON document, to ``out_dir`` if given."""
     docs = payloads.serialize(_plan(spark, landing, run_at=run_at).envelopes)
     if out_dir is not None:
         docs.write.mode("overwrite").parquet(out_dir)
         return spark.read.parquet(out_dir)
-    return docs
+    return JobTables(spark, landing, "serialize_payloads", run_at).write(PAYLOADS, docs)
 
 
 def isolate_point_failures(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """Every failed run with its reason."""
-    return _plan(spark, landing, run_at=run_at).failures
+    """Every failed run with its reason; writes the point-failures table."""
+    failures = _plan(spark, landing, run_at=run_at).failures
+    return JobTables(spark, landing, "isolate_point_failures", run_at).write(FAILURES, failures)
 
 
 def reject_table(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """All rejected rows, readings, contexts and responses, and failed runs."""
-    return _plan(spark, landing, run_at=run_at).rejects(all_rows=True)
+    """All rejected rows, readings, contexts and responses, and failed runs; writes the rejects table."""
+    rejects = _plan(spark, landing, run_at=run_at).rejects(all_rows=True)
+    return JobTables(spark, landing, "reject_table", run_at).write(REJECTS, rejects)
 
 
 # Whole runs ----------------------------------------------------------------
@@ -508,15 +554,17 @@ def _last_run_day(run_at) -> dt.date:
 
 
 def catalog_snapshot_merge(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """Points table merged over every daily catalog from the first run to ``run_at``."""
+    """Points over every daily catalog from the first run to ``run_at``, merged into the points table."""
     from meterflow.plans import history
-    return history.catalog_snapshot_merge(_history(spark, landing, _last_run_day(run_at)))
+    points = history.catalog_snapshot_merge(_history(spark, landing, _last_run_day(run_at)))
+    return JobTables(spark, landing, "catalog_snapshot_merge").merge(POINTS, points, "point_key")
 
 
 def payload_store_merge(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
-    """Latest ok envelope of every point over the daily runs up to ``run_at``."""
+    """Latest ok envelope of every point up to ``run_at``, merged into the payload store."""
     from meterflow.plans import history
-    return history.payload_store_merge(_history(spark, landing, _last_run_day(run_at)))
+    latest = history.payload_store_merge(_history(spark, landing, _last_run_day(run_at)))
+    return JobTables(spark, landing, "payload_store_merge").merge(PAYLOADS, latest, "point_key")
 
 
 def backfill_payloads(spark, landing, last_day=dt.date(2026, 6, 29)) -> DataFrame:

@@ -18,6 +18,7 @@ from meterflow.sources.tables import DECLARATION_COLUMNS, EXPORT_COLUMNS
 
 EXPORT_TABLE = "export_rows"
 DECLARATION_TABLE = "declaration_rows"
+TABLES = (EXPORT_TABLE, DECLARATION_TABLE)
 
 
 def _first_reason(*checks: tuple[Column, str]) -> Column:

@@ -8,9 +8,10 @@ prunes whatever that job does not need.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import config
@@ -298,73 +299,87 @@ class SyncPlan:
 
     # Rejects ---------------------------------------------------------------
 
-    def rejects(self, all_rows: bool = False, catalog_responses: str = "all") -> DataFrame:
-        """Every rejected row, reading, context and response, and every failed run.
-
-        ``all_rows`` includes sheet rows landed after ``run_at``;
-        ``catalog_responses`` is 'all' or 'latest' (those the run read).
-        """
-        until = None if all_rows else self.run_at
-        null_s, null_l, null_i = (F.lit(None).cast(t) for t in ("string", "long", "int"))
-        cols = ["scope", "source_table", "ref", "pos", "run_key", "reason", "raw"]
-
-        def row_rejects(df: DataFrame, table: str) -> DataFrame:
-            return df.filter(F.col("reason").isNotNull()).select(
-                F.lit("row").alias("scope"), F.lit(table).alias("source_table"),
-                F.col("row_id").alias("ref"), null_i.alias("pos"), null_s.alias("run_key"),
-                "reason", "raw",
+    def row_rejects(self, until: dt.datetime | None, tables: tuple[str, ...] = sheets.TABLES) -> DataFrame:
+        """Sheet rows landed by ``until`` that cleaning rejects."""
+        clean = {sheets.EXPORT_TABLE: sheets.clean_meter_export, sheets.DECLARATION_TABLE: sheets.clean_declarations}
+        return _union(
+            clean[table](sheets.loaded_by(self.t[table], until)).filter(F.col("reason").isNotNull()).select(
+                *_reject_columns("row", F.lit(table), F.col("row_id"), raw=F.col("raw"))
             )
-
-        export = row_rejects(
-            sheets.clean_meter_export(sheets.loaded_by(self.t["export_rows"], until)), sheets.EXPORT_TABLE
-        )
-        decl = row_rejects(
-            sheets.clean_declarations(sheets.loaded_by(self.t["declaration_rows"], until)),
-            sheets.DECLARATION_TABLE,
-        )
-        station_bad = self.station_datapoints.filter(F.col("ts").isNull()).select(
-            F.lit("reading").alias("scope"), F.lit("station_responses").alias("source_table"),
-            F.col("response_id").alias("ref"), "pos",
-            F.concat(F.lit(config.STATION_CONSUMPTION + ":"), F.col("response_id").cast(STRING)).alias("run_key"),
-            F.lit("bad_timestamp").alias("reason"), "raw",
+            for table in tables
         )
-        sensor_bad = self.sensor_messages.filter(F.col("has_value") & F.col("ts").isNull()).select(
-            F.lit("reading").alias("scope"), F.lit("sensor_responses").alias("source_table"),
-            F.col("response_id").alias("ref"), "pos",
-            F.concat(F.lit(config.SENSOR_STREAM + ":"), F.col("response_id").cast(STRING)).alias("run_key"),
-            F.lit("bad_timestamp").alias("reason"), "raw",
+
+    @property
+    def station_rejects(self) -> DataFrame:
+        """Station datapoints dropped for an unreadable timestamp."""
+        return self._bad_timestamps(self.station_datapoints, "station_responses", config.STATION_CONSUMPTION)
+
+    @property
+    def sensor_rejects(self) -> DataFrame:
+        """Sensor readings dropped for an unreadable timestamp."""
+        messages = self.sensor_messages.filter("has_value")
+        return self._bad_timestamps(messages, "sensor_responses", config.SENSOR_STREAM)
+
+    def _bad_timestamps(self, readings: DataFrame, table: str, connector: str) -> DataFrame:
+        run_key = F.concat(F.lit(connector + ":"), F.col("response_id").cast(STRING))
+        return readings.filter(F.col("ts").isNull()).withColumn("reason", F.lit("bad_timestamp")).select(
+            *_reject_columns("reading", F.lit(table), F.col("response_id"), F.col("pos"), run_key, F.col("raw"))
         )
+
+    def catalog_rejects(self, catalog_responses: str = "all") -> DataFrame:
+        """Rejected catalog responses, and bad contexts of others; 'latest' reads what the run does."""
         ad, dc = self.t["account_declarants"], self.t["declarant_contexts"]
         if catalog_responses == "latest":
             ad = catalog.latest_per(ad, ["service_account"], self.run_at)
             dc = catalog.latest_per(dc, ["service_account", "declarant_id"], self.run_at)
-        contexts = catalog.legacy_contexts(catalog.check_contexts(dc)).filter(~F.col("context_valid")).select(
-            F.lit("context").alias("scope"), F.lit("declarant_contexts").alias("source_table"),
-            F.col("response_id").alias("ref"), F.col("context_pos").alias("pos"), null_s.alias("run_key"),
-            F.lit("bad_shape").alias("reason"), J.text_of(F.col("c")).alias("raw"),
-        )
+        contexts = catalog.legacy_contexts(catalog.check_contexts(dc)).filter(~F.col("context_valid"))
+        contexts = contexts.withColumn("reason", F.lit("bad_shape")).select(*_reject_columns(
+            "context", F.lit("declarant_contexts"), F.col("response_id"), F.col("context_pos"), raw=J.text_of(F.col("c"))
+        ))
         bodies = ad.select(F.lit("account_declarants").alias("source_table"), "response_id", "body").unionByName(
             dc.select(F.lit("declarant_contexts").alias("source_table"), "response_id", "body")
         )
-        responses = catalog.validate_catalog(ad, dc).filter(F.col("reject_reason").isNotNull()).join(
-            bodies, ["source_table", "response_id"]
-        ).select(
-            F.lit("response").alias("scope"), "source_table", F.col("response_id").alias("ref"),
-            null_i.alias("pos"), null_s.alias("run_key"), F.col("reject_reason").alias("reason"),
-            F.col("body").alias("raw"),
-        )
-        api_table = F.when(F.col("connector") == config.STATION_CONSUMPTION, F.lit("station_responses")).when(
+        rejected = catalog.validate_catalog(ad, dc).filter(F.col("reject_reason").isNotNull())
+        responses = rejected.join(bodies, ["source_table", "response_id"]).withColumn(
+            "reason", F.col("reject_reason")
+        ).select(*_reject_columns("response", F.col("source_table"), F.col("response_id"), raw=F.col("body")))
+        return contexts.unionByName(responses)
+
+    @property
+    def run_rejects(self) -> DataFrame:
+        """Failed runs in the form of rejects."""
+        table = F.when(F.col("connector") == config.STATION_CONSUMPTION, F.lit("station_responses")).when(
             F.col("connector") == config.SENSOR_STREAM, F.lit("sensor_responses")
         )
         ref = F.when(
             F.col("connector").isin(*config.API_CONNECTORS),
             F.element_at(F.split("run_key", ":"), -1).try_cast("long"),
         )
-        runs = self.failures.select(
-            F.lit("run").alias("scope"), api_table.alias("source_table"), ref.alias("ref"),
-            null_i.alias("pos"), "run_key", "reason", null_s.alias("raw"),
-        )
-        out = export.select(cols)
-        for part in (decl, station_bad, sensor_bad, contexts, responses, runs):
-            out = out.unionByName(part.select(cols))
-        return out
+        return self.failures.select(*_reject_columns("run", table, ref, run_key=F.col("run_key")))
+
+    def rejects(self, all_rows: bool = False, catalog_responses: str = "all") -> DataFrame:
+        """Every rejected row, reading, context and response, and every failed run.
+
+        ``all_rows`` includes sheet rows landed after ``run_at``;
+        ``catalog_responses`` is 'all' or 'latest' (those the run read).
+        """
+        return _union([
+            self.row_rejects(None if all_rows else self.run_at), self.station_rejects, self.sensor_rejects,
+            self.catalog_rejects(catalog_responses), self.run_rejects,
+        ])
+
+
+def _reject_columns(scope: str, table: Column, ref: Column, pos: Column | None = None,
+                    run_key: Column | None = None, raw: Column | None = None) -> list[Column]:
+    """The columns of a reject; its ``reason`` is a column already."""
+    null = F.lit(None)
+    return [
+        F.lit(scope).alias("scope"), table.alias("source_table"), ref.alias("ref"),
+        (null if pos is None else pos).cast("int").alias("pos"),
+        (null if run_key is None else run_key).cast(STRING).alias("run_key"),
+        F.col("reason"), (null if raw is None else raw).cast(STRING).alias("raw"),
+    ]
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
