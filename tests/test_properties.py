@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow import config, jobs
 from meterflow.operators import resample
 from meterflow.plans.sync import SyncPlan
+from meterflow.session import prepare
 from meterflow.sources.tables import Landing
 
 RUN_AT = "2026-06-30T03:00:00Z"
@@ -127,7 +128,8 @@ def test_restart_equals_uninterrupted(spark, sf001, scratch):
 
 
 def test_plans_stay_in_the_jvm(spark, sf001):
-    df = jobs.resample_readings(spark, sf001)
+    # The job returns its written table; the plan that computes it is what counts.
+    df = SyncPlan(Landing(prepare(spark), sf001)).buckets
     plan = df._jdf.queryExecution().executedPlan().toString()
     for word in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert word not in plan
