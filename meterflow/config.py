@@ -23,6 +23,10 @@ DEFAULT_DECLARATION_FILE = "data/declarations/declaration_default.xlsx"
 FIRST_RUN_DAY = dt.date(2026, 1, 3)
 RUN_HOUR = 3
 
+# Attempts of a scheduled run, and the seconds before the second; each later wait is twice as long.
+RUN_ATTEMPTS = 3
+RETRY_SECONDS = 5
+
 # Registered connector keys.
 METER_EXPORT = "aquasys"
 VOLUME_DECLARATION = "template_file"

@@ -60,6 +60,11 @@ def french_date_of_trimmed(text: Column) -> Column:
     return F.when(text.rlike(FRENCH_DATE), _midnight(month_start, day))
 
 
+def rolls_over(text: Column, date: Column) -> Column:
+    """Whether trimmed ``text`` is a French date whose day lies past its month's end; ``date`` is its reading."""
+    return text.rlike(FRENCH_DATE) & (F.date_format(date, "dd") != F.substring(text, 1, 2))
+
+
 def iso_timestamp(c: Column) -> Column:
     """Read ISO-8601 text as an instant truncated to the millisecond.
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meterflow import config
 
@@ -34,6 +38,20 @@ def source_id(c: Column) -> Column:
     return trim_whitespace(F.coalesce(c, F.lit("")))
 
 
+@F.pandas_udf(StringType())
+def _decomposed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFD", text), na_action="ignore")
+
+
+def spelling(c: Column) -> Column:
+    """An id without what people vary when they write it: case, accents and white space.
+
+    Spark has no function for canonical decomposition, so this one step runs in
+    Python; apply it to distinct ids, not to sheet rows.
+    """
+    return F.lower(F.regexp_replace(_decomposed(c), r"[\p{Mn}\p{IsWhite_Space}]", ""))
+
+
 def metric_type(c: Column) -> Column:
     """Map an export label to ``index`` or ``volume_preleve``; null otherwise."""
     return metric_of_label(F.lower(trim_whitespace(F.coalesce(c, F.lit("")))))

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from meterflow import config, session
 from meterflow.functions import dates
 from meterflow.functions import json as J
-from meterflow.operators import catalog, payloads, reports, resample, routing, sheets, telemetry
+from meterflow.operators import (
+    catalog, payloads, reconcile, reports, resample, routing, schedule, sheets, telemetry,
+)
 from meterflow.plans.sync import SyncPlan
 from meterflow.plans.tables import BUCKETS, FAILURES, PAYLOADS, POINTS, READINGS, REJECTS, JobTables
 from meterflow.sources.tables import Landing
@@ -684,3 +686,37 @@ def coverage_gaps(spark, landing, run_at=config.REPORT_AT) -> DataFrame:
         p.file_points, p.clean_rows, p.routed, p.station_datapoints, p.sensor_readings
     )
     return reports.coverage_gaps(p.routed, days, p.run_at)
+
+
+def workbook_report(spark, landing, run_at=config.REPORT_AT) -> DataFrame:
+    """What became of the rows of each workbook, and how many cells were read leniently."""
+    p = _plan(spark, landing, run_at=run_at)
+    typed = {
+        sheets.EXPORT_TABLE: sheets.clean_meter_export(sheets.loaded_by(p.t["export_rows"], p.run_at)),
+        sheets.DECLARATION_TABLE: sheets.clean_declarations(sheets.loaded_by(p.t["declaration_rows"], p.run_at)),
+    }
+    return reconcile.workbook_report(typed, p.resolved)
+
+
+def suggest_id_repairs(spark, landing, run_at=config.REPORT_AT) -> DataFrame:
+    """The points that unmatched sheet rows may have meant, by a likeness of their ids."""
+    p = _plan(spark, landing, run_at=run_at)
+    return reconcile.suggest_id_repairs(sheets.unmatched_sheet_rows(p.clean_rows, p.resolved), p.resolved)
+
+
+# Schedule ------------------------------------------------------------------
+
+def scheduled_sync(spark, landing, run_at=config.DEFAULT_RUN_AT) -> DataFrame:
+    """Which attempt of each account's daily run found the platform answering, up to ``run_at``.
+
+    Failed days are those to run again with ``daily_sync`` at their ``run_at``.
+    """
+    t = _tables(spark, landing)
+    return schedule.scheduled_runs(
+        t["account_declarants"], t["platform_outages"], config.FIRST_RUN_DAY, _last_run_day(run_at)
+    )
+
+
+def on_demand_sync(spark, landing) -> DataFrame:
+    """The runs that requests outside the schedule led to, one pending at a time for each account."""
+    return schedule.requested_runs(_tables(spark, landing)["sync_log"])

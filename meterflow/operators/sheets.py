@@ -52,7 +52,8 @@ def clean_meter_export(rows: DataFrame) -> DataFrame:
     Reasons, first failing: missing_id, unknown_metric, bad_date, bad_value,
     then missing_end for volume rows without a valid end date.  Each cell is
     trimmed once in a first projection and parsed from that column, so no
-    parser repeats the trimming of its input.
+    parser repeats the trimming of its input.  ``date_text`` and ``value_text`` are
+    the start date and value as they were read.
     """
     typed = _export_texts(rows).select(
         "row_id", "source_file", "ord", "loaded_at", "source_id",
@@ -60,7 +61,7 @@ def clean_meter_export(rows: DataFrame) -> DataFrame:
         dates.french_date_of_trimmed(F.col("date_text")).alias("date"),
         dates.french_date_of_trimmed(F.col("end_text")).alias("date_end"),
         numbers.number_of_text(F.col("value_text")).alias("value"),
-        "raw",
+        "raw", "date_text", "value_text",
     )
     reason = _first_reason(
         (F.col("source_id") == "", "missing_id"),
@@ -93,7 +94,7 @@ def clean_declarations(rows: DataFrame) -> DataFrame:
         dates.mixed_date_of_trimmed(F.col("date_text")).alias("date"),
         dates.mixed_date_of_trimmed(F.col("end_text")).alias("date_end"),
         numbers.number_of_text(F.col("value_text")).alias("value"),
-        "raw",
+        "raw", "date_text", "value_text",
     )
     reason = _first_reason(
         (F.col("source_id") == "", "missing_id"),

@@ -68,12 +68,14 @@ class SyncPlan:
     def files(self) -> DataFrame:
         return sheets.landed_files(self.t["export_rows"], self.t["declaration_rows"], self.run_at)
 
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """File-backed points with the workbook that they read."""
+        return routing.resolve_source_file(self.routed, self.default_export, self.default_declaration)
+
     @cached_property
     def file_points(self) -> DataFrame:
-        resolved = routing.resolve_source_file(
-            self.routed, self.default_export, self.default_declaration
-        )
-        return sheets.file_points_status(resolved, self.files)
+        return sheets.file_points_status(self.resolved, self.files)
 
     # Sheets ----------------------------------------------------------------
 

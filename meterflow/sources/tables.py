@@ -47,6 +47,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("time_range", S), ("row_limit", I), ("fetched_at", TS), ("status", I),
         ("body", S),
     ),
+    "platform_outages": _schema(
+        ("outage_id", L), ("service_account", S), ("starts_at", TS), ("ends_at", TS)
+    ),
+    "sync_log": _schema(("entry_id", L), ("service_account", S), ("logged_at", TS), ("entry", S)),
 }
 
 # The sheet columns of each workbook layout, in sheet order.
