@@ -29,8 +29,12 @@ from meterflow.llm.texts import mix, shingle_hashes
 
 #: Sizes in one band differ by at most this factor.
 BAND_RATIO = 2.0
-#: What one chance agreement costs against one key, for choosing how to index a band.
-CHANCE_COST = 4000
+#: What a chance agreement costs against one key, for choosing how to index a band.
+CHANCE_COST = 100
+#: Shingles of a passage that many texts share, for the same choice.
+PASSAGE = 50
+#: One segment in so many is spare, so that a set's sparsest ones need no keys.
+SPARE = 3
 #: A task compares sets of up to this many shingles in all; each set counts as 256 more.
 TASK_SHINGLES = 1 << 19
 #: Columns of the comparison matrix held at once.
@@ -52,14 +56,23 @@ _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 class Band:
     """How sets of ``least`` to ``most`` shingles are indexed.
 
-    ``segments`` split the universe.  With ``deletions``, each segment also gives a
-    key for every shingle taken out; otherwise segments must agree whole.
+    The first ``loose`` segments of the universe may differ in one shingle, all others
+    must agree whole.  Of either kind, a set gives keys for its fullest ones only, as
+    many as its size asks for: up to ``deleting`` and ``matching``, ties apart.
     """
 
     least: int
     most: int
-    segments: int
-    deletions: bool
+    deleting: int
+    matching: int
+
+    @property
+    def loose(self) -> int:
+        return self.deleting + -(-self.deleting // SPARE)
+
+    @property
+    def segments(self) -> int:
+        return self.loose + self.matching + -(-self.matching // SPARE)
 
 
 class Index:
@@ -80,15 +93,15 @@ class Index:
         return self.bands[number]
 
     def _allocate(self, least: int, most: int) -> Band:
-        """Take the cheaper of whole segments and fewer segments with deletions."""
+        """Divide the differences between the two kinds of segments at the least cost.
+
+        Similar sets differ in at most ``apart`` shingles.  If they differ in less than
+        two for each of the ``deleting`` segments, they agree on one of these but for a
+        shingle; otherwise the rest is too little to touch all ``matching`` segments.
+        """
         apart = self.differences(most)
-        whole = apart + 2 + apart // 8
-        fewer = apart // 2 + 1
-        whole_cost = apart + 1 + CHANCE_COST * 2.0 ** -(most / whole)
-        fewer_cost = most + fewer + CHANCE_COST * 2.0 ** -(most / fewer)
-        if fewer_cost < whole_cost:
-            return Band(least, most, fewer, True)
-        return Band(least, most, whole, False)
+        bands = [Band(least, most, n, max(apart + 1 - 2 * n, 0)) for n in range(apart // 2 + 2)]
+        return min(bands, key=_cost)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """Keys of one set of unsigned 64-bit hashes, in its own band and all later ones with similar sets."""
@@ -106,32 +119,39 @@ class Index:
 
     def _band_keys(self, hashes: np.ndarray, number: int) -> np.ndarray:
         band = self.band(number)
-        segment = (hashes >> np.uint64(33)) % np.uint64(band.segments)
-        order = np.argsort(segment, kind="stable")
-        segment, mixed = segment[order], hashes[order]
-        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        counts = np.diff(np.r_[starts, len(segment)])
-        sums = np.add.reduceat(mixed, starts)
-        name = segment[starts] + np.uint64(number << 40)
-        if band.deletions:
-            whole = mix(sums + mix(name))
-            each = np.repeat(sums, counts) - mixed
-            rest = mix(each + mix(np.repeat(name, counts)))
-            # A segment without shingles agrees with one that has a single shingle.
-            return np.concatenate([whole, rest, _bare_keys(band, number, segment[starts])])
-        keys = mix(sums + mix(name))
-        # Similar sets differ in few segments, so they agree on one among each
-        # one's fullest; sparse segments, which agree by chance, are left out.
-        needed = self.differences(len(hashes)) + 1
-        if len(keys) < needed:
-            return np.concatenate([keys, _bare_keys(band, number, segment[starts])])
-        return keys[np.lexsort((keys, -counts))[:needed]]
-
-
-def _bare_keys(band: Band, number: int, filled: np.ndarray) -> np.ndarray:
-    """Keys of the segments that hold no shingle."""
-    bare = np.setdiff1d(np.arange(band.segments, dtype=np.uint64), filled)
-    return mix(mix(bare + np.uint64(number << 40)))
+        segment = ((hashes >> np.uint64(33)) % np.uint64(band.segments)).astype(np.int64)
+        sizes = np.bincount(segment, minlength=band.segments)
+        sums = np.zeros(band.segments, dtype=np.uint64)
+        np.add.at(sums, segment, hashes)
+        names = mix(np.arange(band.segments, dtype=np.uint64) + np.uint64(number << 40))
+        whole = mix(sums + names)
+        # Sparse segments agree by chance, so they are left out where fuller ones suffice.
+        # Similar sets differ in few segments, so they agree on one among each one's fullest.
+        apart = self.differences(len(hashes))
+        strict = whole[band.loose :]
+        matching = max(apart + 1 - 2 * band.deleting, 0)
+        found = [strict[np.lexsort((strict, -sizes[band.loose :]))[:matching]]]
+        if band.deleting:
+            # Here sizes may differ by one, so those one below the last that counts are taken too.
+            last = np.sort(sizes[: band.loose])[-min(band.deleting, apart // 2 + 1)]
+            taken = np.zeros(band.segments, dtype=bool)
+            taken[: band.loose] = sizes[: band.loose] >= last - 1
+            inside = taken[segment]
+            at = segment[inside]
+            found += [whole[taken], mix(sums[at] - hashes[inside] + names[at])]
+        return np.concatenate(found)
+
+
+def _cost(band: Band) -> float:
+    """Keys of a set in ``band``, and what the chance agreements of its segments cost.
+
+    Sets that share a common passage and nothing else agree on a segment if all of its
+    shingles, or all but one, are from there.
+    """
+    size = band.most / band.segments
+    common = PASSAGE / (PASSAGE + band.most)
+    agree = band.matching * common**size + band.deleting * (common + size) * common ** max(size - 1, 0)
+    return band.matching + band.deleting * (1 + size) + CHANCE_COST * agree
 
 
 def _sign(index: Index, words: int):
