@@ -17,3 +17,15 @@ def test_daily_catalogs_are_not_broadcast(spark, sf001):
     plan = HistoryPlan(Landing(prepare(spark), sf001))
     for frame in (plan.points, plan.api_choice):
         assert "BroadcastHashJoin" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_reports_are_added_up_before_runs_read_them(spark):
+    prepare(spark)
+    at = dt.datetime(2026, 2, 1, 3, tzinfo=dt.timezone.utc)
+    rows = [(i, "a.xlsx", i, at, "P", "volume", "05/01/2026", "06/01/2026", "2") for i in range(50)]
+    tables = {
+        "export_rows": spark.createDataFrame(rows, SCHEMAS["export_rows"]),
+        "declaration_rows": spark.createDataFrame([], SCHEMAS["declaration_rows"]),
+    }
+    values = HistoryPlan(Landing(spark, None, tables)).landed_values.collect()
+    assert [(v.total, v.n_readings, v.first_ord, v.landed_day) for v in values] == [(100, 50, 0, dt.date(2026, 2, 1))]
