@@ -3,13 +3,15 @@
 Each run writes its tables under ``<out>/<table>/run_at=<stamp>``.  A write
 replaces only that run's folder, so a stopped or failed run restarted with
 the same ``run_at`` leaves exactly the tables of one uninterrupted run.  The
-points, API responses and buckets are written first and read back, which
-cuts the lineage: later tables do not re-parse the landed JSON, and a lost
-executor costs at most the step it was running.
+catalog, the typed sheet rows and the API readings are written first and read
+back, and so are the buckets.  No later table reads the landed inputs again, a
+lost executor costs at most the step it was running, and a further attempt of
+the same call starts from the inputs that an earlier one has read.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 import logging
@@ -45,31 +47,23 @@ class StopRun(RuntimeError):
     """Raised by a stop hook to interrupt a run between two table writes."""
 
 
-def write_daily_sync(spark: SparkSession, tables: Landing, run_at: dt.datetime, out_dir: str,
-                     stop_after: Callable[[str], None] | None = None, **plan_args) -> dict[str, str]:
-    """Compute the run at ``run_at`` and write all of its tables.
+def write_daily_sync(spark: SparkSession, plan: SyncPlan, out_dir: str,
+                     stop_after: Callable[[str], None] | None = None) -> dict[str, str]:
+    """Compute the run of a staged ``plan`` and write all of its tables.
 
     ``stop_after(table)`` is called after each table is written; raising
     from it interrupts the run (used to rehearse restarts).
     """
-    session.prepare(spark)
-    plan = SyncPlan(tables, run_at=run_at, api="latest", **plan_args)
+    plan = copy.copy(plan)
     paths = {t: run_path(out_dir, t, plan.run_at) for t in TABLES}
-    staging = f"{out_dir.rstrip('/')}/_staging/run_at={stamp(plan.run_at)}"
 
     def done(table: str) -> None:
         if stop_after is not None:
             stop_after(table)
 
     _write(plan.points, paths["points"])
-    plan.points = spark.read.parquet(paths["points"])
     done("points")
 
-    for name in ("api_status", "station_datapoints", "sensor_messages"):
-        _write(getattr(plan, name), f"{staging}/{name}")
-        setattr(plan, name, spark.read.parquet(f"{staging}/{name}"))
-    plan.sensor_readings = plan.sensor_messages.filter(F.col("has_value") & F.col("ts").isNotNull())
-
     _write(plan.buckets, paths["buckets"])
     plan.buckets = spark.read.parquet(paths["buckets"])
     done("buckets")
@@ -123,16 +117,20 @@ def daily_sync(spark: SparkSession, landing: str, run_at=config.DEFAULT_RUN_AT,
     """The whole scheduled run; returns the per-point status table it wrote.
 
     With ``stop_after(attempt, table)`` a rehearsal can interrupt chosen
-    attempts; each retry rewrites the run's folders from scratch.
+    attempts; each retry rewrites the run's tables from scratch.
     """
     session.prepare(spark)
     run_at = session.as_utc(run_at)
     out_dir = out_dir or session.landing_folder(spark, "sync", landing)
-    tables = Landing(spark, landing)
+    inputs: list[SyncPlan] = []
 
     def attempt(n: int):
         hook = (lambda table: stop_after(n, table)) if stop_after else None
-        return write_daily_sync(spark, tables, run_at, out_dir, stop_after=hook)
+        if not inputs:
+            plan = SyncPlan(Landing(spark, landing), run_at=run_at, api="latest")
+            plan.stage(f"{out_dir.rstrip('/')}/_staging/run_at={stamp(run_at)}")
+            inputs.append(plan)
+        return write_daily_sync(spark, inputs[0], out_dir, stop_after=hook)
 
     paths = run_with_attempts(attempt, attempts, backoff_s)
     return spark.read.parquet(paths["status"])
