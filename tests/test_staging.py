@@ -31,7 +31,7 @@ def test_repeated_reports_are_added_up_before_runs_read_them(spark):
     assert [(v.total, v.n_readings, v.first_ord, v.landed_day) for v in values] == [(100, 50, 0, dt.date(2026, 2, 1))]
 
 
-@pytest.mark.parametrize("job", [jobs.restart_after_failure, jobs.payload_sink, jobs.serialize_payloads])
+@pytest.mark.parametrize("job", [jobs.restart_after_failure, jobs.payload_sink, jobs.serialize_payloads, jobs.order_readings])
 def test_jobs_read_their_inputs_once(spark, sf001, monkeypatch, job):
     calls, stage = [], SyncPlan.stage
     monkeypatch.setattr(SyncPlan, "stage", lambda plan, folder: (calls.append(folder), stage(plan, folder)))
