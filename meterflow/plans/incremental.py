@@ -61,8 +61,9 @@ def full_state(plan: SyncPlan) -> tuple[DataFrame, DataFrame]:
 
 def incremental_state(spark: SparkSession, tables: Landing, prev_state: DataFrame,
                       prev_points: DataFrame, prev_run_at: dt.datetime,
-                      run_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+                      run_at: dt.datetime, typed_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     plan = SyncPlan(tables, run_at=run_at)
+    plan.typed_rows = sheets.loaded_by(typed_rows, run_at)
     points = plan.ok_file_points.select(POINT_DEF)
     same = points.join(prev_points, POINT_DEF, "left_semi")
     changed = points.join(prev_points, POINT_DEF, "left_anti")
@@ -106,14 +107,22 @@ def incremental_sync(spark: SparkSession, landing: str, prev_run_at=None,
     def paths(at: dt.datetime) -> tuple[str, str]:
         return f"{state_dir}/buckets/run_at={stamp(at)}", f"{state_dir}/points/run_at={stamp(at)}"
 
+    # Both runs, and the points that are recomputed, take their sheet rows from one reading.
+    typed_rows = session.staged(
+        SyncPlan(tables, run_at=max(run_at, prev_run_at)).typed_rows, session.scratch_folder(spark, "typed-rows")
+    )
     prev_b, prev_p = paths(prev_run_at)
     if not (_complete(spark, prev_b) and _complete(spark, prev_p)):
-        b, p = full_state(SyncPlan(tables, run_at=prev_run_at))
+        previous = SyncPlan(tables, run_at=prev_run_at)
+        previous.typed_rows = sheets.loaded_by(typed_rows, prev_run_at)
+        b, p = full_state(previous)
         b.write.mode("overwrite").parquet(prev_b)
         p.write.mode("overwrite").parquet(prev_p)
     prev_state, prev_points = spark.read.parquet(prev_b), spark.read.parquet(prev_p)
 
-    new_state, new_points = incremental_state(spark, tables, prev_state, prev_points, prev_run_at, run_at)
+    new_state, new_points = incremental_state(
+        spark, tables, prev_state, prev_points, prev_run_at, run_at, typed_rows
+    )
     cur_b, cur_p = paths(run_at)
     new_state.write.mode("overwrite").parquet(cur_b)
     new_points.write.mode("overwrite").parquet(cur_p)

@@ -37,3 +37,10 @@ def test_jobs_read_their_inputs_once(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(SyncPlan, "stage", lambda plan, folder: (calls.append(folder), stage(plan, folder)))
     job(spark, sf001)
     assert len(calls) == 1
+
+
+def test_both_runs_of_an_incremental_sync_share_the_sheet_rows(spark, sf001, scratch, monkeypatch):
+    calls, typed = [], sheets.typed_rows
+    monkeypatch.setattr(sheets, "typed_rows", lambda *args: (calls.append(args), typed(*args))[1])
+    changed = incremental.incremental_sync(spark, sf001, state_dir=scratch)
+    assert len(calls) == 1 and changed.filter(F.col("changed").isNull()).isEmpty()
