@@ -13,6 +13,7 @@ from meterflow.plans.sync import SyncPlan
 from meterflow.session import prepare
 from meterflow.sources.tables import SCHEMAS, Landing
 
+
 def test_daily_catalogs_are_not_broadcast(spark, sf001):
     plan = HistoryPlan(Landing(prepare(spark), sf001))
     for frame in (plan.points, plan.api_choice):
