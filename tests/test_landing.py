@@ -173,3 +173,13 @@ def test_merging_keeps_points_that_a_run_lacks(spark, sf001):
         written = store.merge(POINTS, spark.createDataFrame(rows, "point_key string, n int"), "point_key")
         assert {tuple(r) for r in written.collect()} == set(rows)
     assert {tuple(r) for r in store.read(POINTS).filter(F.col("n") > 0).collect()} == {("a", 1), ("b", 2), ("c", 2)}
+
+
+def test_workbooks_in_pieces_land_once(spark, scratch):
+    content = workbook([HEAD, ROW, ROW])
+    pieces = [("a.xlsx", part, bytearray(content[at : at + 200])) for part, at in enumerate(range(0, len(content), 200))]
+    for turn in (pieces, pieces[::-1]):
+        found = spark.createDataFrame(turn, "path string, part int, content binary")
+        report = landing.land_workbooks(found, landing.EXPORTS, scratch, AT)
+        assert [(r.source_file, r.status, r.n_rows) for r in report.collect()] == [("a.xlsx", "ok", 2)]
+    assert spark.read.parquet(f"{scratch}/export_rows/rows").count() == 2
