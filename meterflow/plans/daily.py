@@ -71,12 +71,13 @@ def write_daily_sync(spark: SparkSession, plan: SyncPlan, out_dir: str,
     env = plan.daily_envelopes
     _write(
         env.select(
-            "point_key", "run_key", "connector", "source_point_id", "n_series", "n_values",
+            "point_key", "run_key", "connector", "source_point_id", "n_series", "n_values", "row_count",
             F.lit(plan.run_at).cast("timestamp").alias("run_at"),
             payloads.envelope_json().alias("json"),
         ),
         paths["payloads"],
     )
+    plan.daily_counts = spark.read.parquet(paths["payloads"]).select("point_key", "n_series", "n_values", "row_count")
     done("payloads")
 
     _write(plan.rejects(catalog_responses="latest"), paths["rejects"])

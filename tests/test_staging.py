@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow import jobs
 from meterflow.operators import sheets
-from meterflow.plans import incremental
+from meterflow.plans import daily, incremental
 from meterflow.plans.history import HistoryPlan
 from meterflow.plans.sync import SyncPlan
 from meterflow.session import prepare
@@ -45,3 +45,16 @@ def test_both_runs_of_an_incremental_sync_share_the_sheet_rows(spark, sf001, scr
     monkeypatch.setattr(sheets, "typed_rows", lambda *args: (calls.append(args), typed(*args))[1])
     changed = incremental.incremental_sync(spark, sf001, state_dir=scratch)
     assert len(calls) == 1 and changed.filter(F.col("changed").isNull()).isEmpty()
+
+
+def test_the_status_of_a_day_takes_its_counts_from_the_payloads(spark, sf001, scratch, monkeypatch):
+    read, write = {}, daily._write
+
+    def record(frame, path):
+        read[path.split("/")[-2]] = " ".join(frame.inputFiles())
+        write(frame, path)
+
+    monkeypatch.setattr(daily, "_write", record)
+    status = daily.daily_sync(spark, sf001, out_dir=scratch, attempts=1)
+    assert "/payloads/" in read["status"] and "/buckets/" not in read["status"]
+    assert status.filter("status = 'ok' AND n_series IS NULL").isEmpty()
