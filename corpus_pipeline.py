@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder) and returns what it keeps; ``folder`` holds
 the labels that the classifiers learn from.  All stages but the last return the
-columns of ``documents``.  ``run`` writes each stage's result before the next.
+columns of ``documents``, and each sets the session up.  ``run`` writes each stage's result before the next.
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ from meterflow.session import prepare
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier finds toxic."""
+    prepare(spark)
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
     return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are unlikely to be of the top quality grade."""
+    prepare(spark)
     ratings = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("grade"))
     model = fit_quality(docs, ratings)
     return docs.where(model.judge(F.col("text"))["tail"] >= LEAST_TAIL)
@@ -36,16 +38,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
+    prepare(spark)
     return drop_similar(docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents so that sources come to their target weights."""
+    prepare(spark)
     return mix(docs, word_count(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents' tokens in sequences of 2048."""
+    prepare(spark)
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), CAPACITY, end_id=0)
 
 

@@ -25,6 +25,7 @@ from meterflow.llm.linear import (
     word_parts,
     word_weights,
 )
+from meterflow.llm.tables import frugal
 
 #: Labelled texts used for a fit, at most.
 SAMPLE_ROWS = 8000
@@ -98,7 +99,7 @@ class QualityModel:
                     found += sum(map(known.__getitem__, words)) + again * _repeats(words)
                 return found / (total + NEUTRAL_WORDS)
 
-            for texts in batches:
+            for texts in frugal(batches):
                 scores = np.array([score(t) for t in texts], dtype=float)
                 above = sigmoid(scores[:, None] - cuts[None, :])
                 expected = levels[0] + above @ np.diff(levels)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import (
+    frugal,
     group_labels,
     land,
     number_rows,
@@ -156,7 +157,7 @@ def _cost(band: Band) -> float:
 
 def _sign(index: Index, words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugal(batches):
             rows = [shingle_hashes(t, words) for t in batch.column("text").cast(pa.binary())]
             digests = [(h.sum(dtype=np.uint64), mix(h).sum(dtype=np.uint64)) for h in rows]
             both = np.array(digests, dtype=np.uint64).reshape(-1, 2).view(np.int64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql.window import Window
 from meterflow.session import scratch_folder
 
 
+Batch = TypeVar("Batch")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -76,6 +80,16 @@ def running_shards(totals: DataFrame) -> DataFrame:
     return totals.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
 
 
+def frugal(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The same batches; memory that Arrow has freed goes back to the system after each.
+
+    Worker processes outlive their tasks, so what they keep adds up on an executor.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Groups of equal ``key`` from batches sorted by it; groups of one row are skipped.
 

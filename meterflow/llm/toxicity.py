@@ -28,6 +28,7 @@ from meterflow.llm.linear import (
     word_parts,
     word_weights,
 )
+from meterflow.llm.tables import frugal
 
 #: Labelled texts used for a fit, at most.
 SAMPLE_ROWS = 8000
@@ -123,7 +124,7 @@ class ToxicityModel:
                 # Exact order-free sum: equal texts score alike on every machine.
                 return sum(sorted(filter(None, map(known.__getitem__, words))))
 
-            for texts in batches:
+            for texts in frugal(batches):
                 yield pd.Series(sigmoid(np.array([score(t) for t in texts], dtype=float) - cut))
 
         return scored(text)

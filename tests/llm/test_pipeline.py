@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterflow.llm.similarity import similar_groups
+from meterflow.session import BATCH_BYTES
 
 
 def test_every_stage_works_on_what_the_last_one_kept(spark, sf001):
@@ -37,3 +38,11 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, sf001):
 def test_the_whole_run_packs_documents(spark, sf001):
     assert os.path.isdir(sf001)
     assert corpus_pipeline.run(spark, sf001).count() > 0
+
+
+def test_a_stage_run_alone_sets_up_the_session(spark):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(size)
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert spark.conf.get(size) == BATCH_BYTES

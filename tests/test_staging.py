@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,13 @@ def test_the_status_of_a_day_takes_its_counts_from_the_payloads(spark, sf001, sc
     status = daily.daily_sync(spark, sf001, out_dir=scratch, attempts=1)
     assert "/payloads/" in read["status"] and "/buckets/" not in read["status"]
     assert status.filter("status = 'ok' AND n_series IS NULL").isEmpty()
+
+
+def test_long_texts_go_to_python_a_few_at_a_time(spark):
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    texts = prepare(spark).range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = [r.n for r in texts.mapInArrow(rows, "n long").collect()]
+    assert sum(found) == 40 and max(found) <= 8
